@@ -108,13 +108,14 @@ def violations(contract: Sequence[ColumnSpec], check_uuid: bool = False, uuid_co
 
 def classify(records: DataFrame, schema: T.StructType, contract: Sequence[ColumnSpec],
              check_uuid: bool = False, keep: Sequence[str] = ("timestamp",),
-             raw_text: bool = True, extra: dict[str, Column] | None = None) -> DataFrame:
+             raw_text: bool = True, extra: dict[str, Column] | None = None, dedupe: bool = True) -> DataFrame:
     """One row per message with its ``status``, ``violations``, the target columns and ``raw_value``.
 
     ``raw_value`` (the decoded text) is only kept for quarantined messages, so
     the de-duplicating shuffle carries payloads of bad records only.  ``keep``
     lists record columns to carry along; ``extra`` adds named expressions over
-    the parsed record (``_text``, ``_doc``, ``_r0``).
+    the parsed record (``_text``, ``_doc``, ``_r0``).  Streams pass
+    ``dedupe=False`` and remove copies with a watermark instead.
     """
     parsed = with_parsed(records, payload_schema(schema, contract))
     names = column_names(contract)
@@ -136,7 +137,8 @@ def classify(records: DataFrame, schema: T.StructType, contract: Sequence[Column
     flat = flat.withColumn(
         "raw_value", F.when(F.col("status").isin(*QUARANTINE_REASONS), F.col("_raw")) if raw_text else F.lit(None).cast("string"))
     cols = ["topic", "partition", "offset", *keep, "status", "violations", "raw_value", *names, *(extra or {})]
-    return distinct_messages(flat.select(*cols))
+    out = flat.select(*cols)
+    return distinct_messages(out) if dedupe else out
 
 
 def loadable_rows(classified: DataFrame) -> DataFrame:
