@@ -59,3 +59,18 @@ def encode_records(df: DataFrame, value_columns: Sequence[str], key_column: str
 def value_hash(value: Column) -> Column:
     """SHA-256 of the value bytes: a compact, fixed-size identity for equal payloads."""
     return F.sha2(value, 256)
+
+
+def spread(records: DataFrame, min_tasks: int | None = None) -> DataFrame:
+    """Spread records over at least ``min_tasks`` tasks (default: the cluster's cores) by message key.
+
+    A source with few splits (a topic with three partitions, a file with one
+    row group) would otherwise parse everything in a handful of tasks.  The
+    hash partitioning on (topic, partition, offset) is the one the
+    de-duplication needs anyway, so it costs no second shuffle.  Sources that
+    already have enough splits are left alone.
+    """
+    target = min_tasks or records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= target:
+        return records
+    return records.repartition(target, *MESSAGE_KEY)

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from streamload.operators import payloads
+from streamload.operators.records import spread
 from streamload.sources.tables import ColumnSpec, load_contract, load_schema, read_table
 
 
@@ -23,7 +24,7 @@ class Inputs:
 
     @property
     def records(self) -> DataFrame:
-        return self.table("profile_records")
+        return spread(self.table("profile_records"))
 
     @property
     def loaded_users(self) -> DataFrame:
