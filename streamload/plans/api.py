@@ -46,3 +46,15 @@ def profiles_publish(spark: SparkSession, folder: str) -> DataFrame:
 def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Published records read back from the topic with the partition and offset it assigned."""
     return _published(spark, folder).select("request_id", "topic", "key", "value", "partition", "offset")
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used to test the jobs above.
+API_FETCH_OUTCOMES_SQL = """
+WITH f AS (SELECT DISTINCT ON (request_id) * FROM api_fetches)
+SELECT run_id, try_number, count(*) AS n_requests,
+       count(*) FILTER (WHERE http_status = 200) AS n_ok,
+       count(*) FILTER (WHERE http_status IS NOT NULL AND http_status <> 200) AS n_http_error,
+       count(*) FILTER (WHERE http_status IS NULL) AS n_no_response,
+       min(requested_at) AS started_at, max(requested_at) AS ended_at
+FROM f GROUP BY run_id, try_number
+"""
