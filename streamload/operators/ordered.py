@@ -109,15 +109,18 @@ def trailing_mean(df: DataFrame, rank: str, value: str, n: int, out_mean: str, o
                   block: int = 1 << 16) -> DataFrame:
     """Mean and count of ``value`` over the ``n`` rows before each row in the order of ``rank`` (1, 2, ...).
 
-    Rows are cut into blocks of consecutive ranks; the last ``n`` rows of each
-    block are copied into the next one, so every row finds its predecessors
-    inside its own block and the window runs block by block in parallel.
+    Rows are cut into blocks of consecutive ranks; each row is also copied into
+    the following blocks whose rows it precedes by at most ``n``, so every row
+    finds its predecessors inside its own block and the window runs block by
+    block in parallel.
     """
-    blk = F.floor((F.col(rank) - 1) / F.lit(block)).cast("long")
+    idx = F.col(rank) - 1
+    blk = F.floor(idx / F.lit(block)).cast("long")
+    last = F.floor((idx + n) / F.lit(block)).cast("long")
     own = df.withColumn("_o_blk", blk).withColumn("_o_own", F.lit(True))
-    tail = (df.where(((F.col(rank) - 1) % block) >= block - n)
-            .withColumn("_o_blk", blk + 1).withColumn("_o_own", F.lit(False)))
-    both = own.unionByName(tail)
+    later = F.when(last > blk, F.sequence(blk + 1, last)).otherwise(F.array().cast("array<long>"))
+    copies = (df.withColumn("_o_blk", F.explode(later)).withColumn("_o_own", F.lit(False)))
+    both = own.unionByName(copies)
     w = Window.partitionBy("_o_blk").orderBy(rank).rowsBetween(-n, -1)
     return (both.withColumn(out_mean, F.avg(value).over(w)).withColumn(out_count, F.count(value).over(w))
             .where("_o_own").drop("_o_blk", "_o_own"))
