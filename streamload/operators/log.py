@@ -87,20 +87,22 @@ def redelivery_rate(records: DataFrame) -> DataFrame:
     """Per UTC day: messages, those repeating an earlier message's exact value, and their share.
 
     Values are compared by SHA-256, so only 64 characters per message cross
-    the network.  A group of equal values has one first copy (earliest
-    timestamp, then partition and offset); every other copy is a redelivery.
-    Grouping is a partial aggregation, so a value repeated millions of times
-    does not gather on one task.
+    the network.  One pass counts messages per (value, day) with the day's
+    earliest copy; a value's first copy overall is the earliest of its days,
+    found over that small table (a value repeated millions of times has one
+    row per day there, not one per copy).  Every other copy is a redelivery.
     """
+    from pyspark.sql import Window
+
     msgs = distinct_messages(records.where(F.col("value").isNotNull()),
                              ["timestamp", value_hash(F.col("value")).alias("_h")])
-    msgs = msgs.withColumn("day", utc_date(F.col("timestamp")))
-    per_day = msgs.groupBy("day").agg(F.count(F.lit(1)).alias("n_messages"))
-    firsts = (msgs.groupBy("_h").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("_first"))
-              .groupBy(utc_date(F.col("_first.timestamp")).alias("day")).agg(F.count(F.lit(1)).alias("_n_first")))
-    out = per_day.join(firsts, "day", "left").withColumn(
-        "n_redelivered", (F.col("n_messages") - F.coalesce("_n_first", F.lit(0))).cast("long"))
-    return out.select("day", "n_messages", "n_redelivered",
+    per_value_day = msgs.groupBy("_h", utc_date(F.col("timestamp")).alias("day")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(F.struct("timestamp", "partition", "offset")).alias("_first"))
+    overall = F.min("_first").over(Window.partitionBy("_h"))
+    flagged = per_value_day.withColumn("_has_first", (F.col("_first") == overall).cast("int"))
+    out = flagged.groupBy("day").agg(F.sum("_n").alias("n_messages"), F.sum("_has_first").alias("_n_first"))
+    out = out.withColumn("n_redelivered", (F.col("n_messages") - F.col("_n_first")).cast("long"))
+    return out.select("day", F.col("n_messages").cast("long").alias("n_messages"), "n_redelivered",
                       (F.col("n_redelivered") / F.col("n_messages")).cast("double").alias("rate"))
 
 

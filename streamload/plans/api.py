@@ -58,3 +58,20 @@ SELECT run_id, try_number, count(*) AS n_requests,
        min(requested_at) AS started_at, max(requested_at) AS ended_at
 FROM f GROUP BY run_id, try_number
 """
+
+
+def unpublished_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests the producer left off the topic, with the reason: no response, an HTTP error, or a body that is not JSON."""
+    decided = api.publish_decision(Inputs(spark, folder).fetches)
+    return decided.where(~F.col("published")).select("request_id", "run_id", "try_number", "http_status", "reason")
+
+
+UNPUBLISHED_REQUESTS_SQL = """
+WITH f AS (SELECT DISTINCT ON (request_id) * FROM api_fetches)
+SELECT request_id, run_id, try_number, http_status,
+       CASE WHEN http_status IS NULL THEN 'no_response'
+            WHEN http_status <> 200 THEN 'http_status_' || CAST(http_status AS VARCHAR)
+            WHEN body IS NULL THEN 'empty_body'
+            ELSE 'not_json' END AS reason
+FROM f WHERE http_status IS NULL OR http_status <> 200 OR body IS NULL OR NOT coalesce(json_valid(body), false)
+"""
