@@ -104,3 +104,33 @@ def test_encode_records_round_trip(spark, request, folder_name):
                 assert dt.datetime.fromisoformat(doc[c]) == _norm(s[c])
             else:
                 assert doc[c] == s[c], (r.id, c)
+
+
+def _users_frame(spark, rows):
+    import datetime as dt
+    schema = "id long, uuid string, name_first string, name_last string, dob_date timestamp, age int"
+    return spark.createDataFrame(
+        [(i, u, f, l, None if d is None else dt.datetime.fromisoformat(d).replace(tzinfo=dt.timezone.utc), a)
+         for i, u, f, l, d, a in rows], schema)
+
+
+def test_duplicate_candidates_pairs_only_different_uuids(spark):
+    # Made-up people for the test.
+    rows = [(1, "AAAA-1", "Ana ", "Ruiz", "1990-01-01T00:00:00", 30), (2, "aaaa1", "ana", "RUIZ", "1990-01-01T00:00:00", 30),
+            (3, "bbbb", "Ana", "Ruiz", "1990-01-01T00:00:00", 30), (4, "cccc", "Ana", "Ruiz", "1991-01-01T00:00:00", 30),
+            (5, "dddd", "ana", "ruiz", "1990-01-01T00:00:00", 30), (6, None, "Ana", "Ruiz", "1990-01-01T00:00:00", 30)]
+    got = sorted((r.id_a, r.id_b) for r in people.duplicate_candidates(_users_frame(spark, rows)).collect())
+    assert got == [(1, 3), (1, 5), (2, 3), (2, 5), (3, 5)]
+
+
+def test_age_mismatch_counts_birthdays_and_leap_days(spark):
+    # Made-up birth dates around the reference day 2026-03-16.
+    rows = [(1, "u", "a", "b", "2000-03-16T00:00:00", 26), (2, "u", "a", "b", "2000-03-17T00:00:00", 26),
+            (3, "u", "a", "b", "2000-02-29T00:00:00", 26), (4, "u", "a", "b", "2000-03-17T00:00:00", 24),
+            (5, "u", "a", "b", "2000-03-16T00:00:00", 28), (6, "u", "a", "b", None, 5)]
+    got = {r.id: r.implied_age for r in people.age_mismatches(_users_frame(spark, rows)).collect()}
+    assert got == {5: 26}
+    leap = [(3, "u", "a", "b", "2000-02-29T00:00:00", 0)]
+    assert people.age_mismatches(_users_frame(spark, leap), as_of="2027-02-28").collect()[0].implied_age == 26
+    assert people.age_mismatches(_users_frame(spark, leap), as_of="2027-03-01").collect()[0].implied_age == 27
+    assert people.age_mismatches(_users_frame(spark, leap), as_of="2028-02-29").collect()[0].implied_age == 28
