@@ -124,7 +124,7 @@ def test_duplicate_candidates_pairs_only_different_uuids(spark):
 
 
 def test_age_mismatch_counts_birthdays_and_leap_days(spark):
-    # Made-up birth dates around the reference day 2026-03-16.
+    # Made-up birth dates around the as-of day 2026-03-16.
     rows = [(1, "u", "a", "b", "2000-03-16T00:00:00", 26), (2, "u", "a", "b", "2000-03-17T00:00:00", 26),
             (3, "u", "a", "b", "2000-02-29T00:00:00", 26), (4, "u", "a", "b", "2000-03-17T00:00:00", 24),
             (5, "u", "a", "b", "2000-03-16T00:00:00", 28), (6, "u", "a", "b", None, 5)]
