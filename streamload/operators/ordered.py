@@ -32,6 +32,17 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
+def _clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The input computed once (checkpointed) and clustered by the bucket keys.
+
+    The in-bucket window and the per-bucket summary both read it; without the
+    checkpoint each branch would recompute the upstream plan.
+    """
+    from streamload.workspace import materialize
+
+    return materialize(df.repartition(*_cols(keys)))
+
+
 def global_rank(df: DataFrame, group: Sequence[str], bucket: str, order: Sequence[str], out: str = "rank") -> DataFrame:
     """1-based rank of each row in the order (group, bucket, order) over the whole frame.
 
@@ -40,11 +51,12 @@ def global_rank(df: DataFrame, group: Sequence[str], bucket: str, order: Sequenc
     get distinct ranks.
     """
     keys = [*group, bucket]
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_o_n"))
+    part = _clustered(df, keys)
+    counts = part.groupBy(*keys).agg(F.count(F.lit(1)).alias("_o_n"))
     before = Window.orderBy(*_cols(keys)).rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select(*keys, F.coalesce(F.sum("_o_n").over(before), F.lit(0)).alias("_o_base"))
     inside = Window.partitionBy(*_cols(keys)).orderBy(*_cols(order))
-    ranked = df.withColumn("_o_rn", F.row_number().over(inside))
+    ranked = part.withColumn("_o_rn", F.row_number().over(inside))
     return (ranked.join(bases, keys)
             .withColumn(out, (F.col("_o_base") + F.col("_o_rn")).cast("long"))
             .drop("_o_base", "_o_rn"))
@@ -59,6 +71,7 @@ def prefix_aggregate(df: DataFrame, group: Sequence[str], bucket: str, order: Se
     """
     agg = {"sum": F.sum, "max": F.max, "min": F.min}[how]
     keys = [*group, bucket]
+    df = _clustered(df, keys)
     per_bucket = df.groupBy(*keys).agg(agg(value).alias("_o_agg"))
     earlier = Window.partitionBy(*_cols(group)).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(*keys, agg("_o_agg").over(earlier).alias("_o_carry"))
@@ -83,7 +96,7 @@ def neighbour(df: DataFrame, group: Sequence[str], bucket: str, order: Sequence[
     ``value`` is any column expression (a struct for several fields).
     """
     keys = [*group, bucket]
-    tmp = df.withColumn("_o_v", value)
+    tmp = _clustered(df.withColumn("_o_v", value), keys)
     inside = Window.partitionBy(*_cols(keys)).orderBy(*_cols(order))
     order_struct = F.struct(*_cols(order))
     if direction == "previous":

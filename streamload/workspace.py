@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -28,3 +28,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder name for one run of a job, under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it from there.
+
+    Operators that read their input in more than one branch (a window and a
+    per-bucket summary) would otherwise recompute the whole upstream plan,
+    JSON parsing included, once per branch.  A reliable checkpoint also cuts
+    the lineage, so a lost executor does not send the job back to the source.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
