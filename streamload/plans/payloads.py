@@ -136,3 +136,27 @@ def approx_distinct_profiles_daily(spark: SparkSession, folder: str, rsd: float
     keys = inspect.uuid_keys(inp.records, inp.schema)
     return keys.groupBy(utc_date(F.col("timestamp")).alias("day")).agg(
         F.approx_count_distinct("uuid_key", rsd).cast("long").alias("n_distinct_est"))
+
+
+def parse_json_job(spark: SparkSession, folder: str, version: int = 2) -> DataFrame:
+    """Every non-NULL message typed with a stored payload schema version.
+
+    ``doc`` is the typed envelope (NULL fields where a leaf is missing or of
+    the wrong type), ``is_object`` whether the text is one JSON object and
+    ``clean`` whether every leaf fit its type.
+    """
+    from streamload.functions.json import CORRUPT, is_json_object, parse_json
+    from streamload.functions.text import utf8_text
+    from streamload.sources.tables import load_schema
+
+    schema = load_schema(spark, folder, version)
+    recs = Inputs(spark, folder).records.where(F.col("value").isNotNull())
+    text = utf8_text(F.col("value"))
+    parsed = recs.select("topic", "partition", "offset", text.alias("_text")).withColumn(
+        "_doc", parse_json(F.col("_text"), schema))
+    out = parsed.select(
+        "topic", "partition", "offset",
+        F.col("_doc").dropFields(CORRUPT).alias("doc"),
+        is_json_object(F.col("_text"), F.col("_doc")).alias("is_object"),
+        (F.col("_doc").isNotNull() & F.col("_doc")[CORRUPT].isNull()).alias("clean"))
+    return distinct_messages(out).select("partition", "offset", "doc", "is_object", "clean")

@@ -478,3 +478,19 @@ def test_payload_size_stats(spark, request, msgs, folder_name):
         lo = sum(1 for x in s if x < r.p99_bytes)
         hi = sum(1 for x in s if x <= r.p99_bytes)
         assert lo - 0.01 * len(s) <= rank <= hi + 0.01 * len(s)
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_parse_json(spark, request, msgs, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    got = {(r.partition, r.offset): r for r in payloads.parse_json_job(spark, folder).collect()}
+    ms = [m for m in msgs(folder_name) if m["value"] is not None]
+    assert set(got) == {(m["partition"], m["offset"]) for m in ms}
+    for m in ms:
+        r = got[(m["partition"], m["offset"])]
+        assert r.is_object == is_obj(m)
+        if is_obj(m):
+            r0 = model.first_profile(m["doc"])
+            res = r.doc["results"] if r.doc is not None else None
+            first = res[0] if res else None
+            assert (first["email"] if first is not None else None) == model.typed(r0, "email", "string")
