@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from streamload.functions.json import (
     field, first_element, is_json_object, leaf_mistyped, parse_json, prune_schema,
 )
-from streamload.functions.text import ANY_CASE_UUID, utf8_text
+from streamload.functions.text import ANY_CASE_UUID, email_domain, utf8_text
 from streamload.functions.time import parse_instant
 from streamload.operators.records import distinct_messages
 from streamload.sources.tables import ColumnSpec
@@ -47,8 +47,18 @@ def data_columns(contract: Sequence[ColumnSpec]) -> list[ColumnSpec]:
     return [c for c in contract if c.source_path]
 
 
+# Optional target columns computed from another column rather than read from the payload:
+# name -> (source column, derivation).
+DERIVED = {"email_domain": ("email", email_domain)}
+
+
+def target_columns(contract: Sequence[ColumnSpec]) -> list[ColumnSpec]:
+    """Columns the target table receives: payload columns plus known derived ones, in position order."""
+    return [c for c in contract if c.source_path or c.name in DERIVED]
+
+
 def column_names(contract: Sequence[ColumnSpec]) -> list[str]:
-    return [c.name for c in data_columns(contract)]
+    return [c.name for c in target_columns(contract)]
 
 
 def payload_schema(schema: T.StructType, contract: Sequence[ColumnSpec], extra_paths: Sequence[str] = ()) -> T.StructType:
@@ -76,7 +86,15 @@ def typed_leaf(base: Column, spec: ColumnSpec) -> Column:
 
 
 def profile_columns(base: Column, contract: Sequence[ColumnSpec]) -> list[Column]:
-    return [typed_leaf(base, c).alias(c.name) for c in data_columns(contract)]
+    by_name = {c.name: c for c in data_columns(contract)}
+    cols = []
+    for c in target_columns(contract):
+        if c.source_path:
+            cols.append(typed_leaf(base, c).alias(c.name))
+        else:
+            source, derive = DERIVED[c.name]
+            cols.append(derive(typed_leaf(base, by_name[source])).alias(c.name))
+    return cols
 
 
 def malformed(contract: Sequence[ColumnSpec]) -> Column:
@@ -92,7 +110,7 @@ def malformed(contract: Sequence[ColumnSpec]) -> Column:
 def violations(contract: Sequence[ColumnSpec], check_uuid: bool = False, uuid_column: str = "uuid") -> Column:
     """Names of the columns over their length limit, in position order; empty when none."""
     hits = []
-    for c in data_columns(contract):
+    for c in target_columns(contract):
         over = None
         if c.max_length is not None:
             over = F.char_length(F.col(c.name)) > F.lit(c.max_length)

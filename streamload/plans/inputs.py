@@ -14,10 +14,11 @@ from streamload.sources.tables import ColumnSpec, load_contract, load_schema, re
 class Inputs:
     """The tables of one folder, with the payload schema and column contract loaded once."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema_version: int = 2):
+    def __init__(self, spark: SparkSession, folder: str, schema_version: int = 2, optional_columns: bool = False):
         self.spark = spark
         self.folder = folder
         self.schema_version = schema_version
+        self.optional_columns = optional_columns
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -46,7 +47,7 @@ class Inputs:
 
     @cached_property
     def contract(self) -> list[ColumnSpec]:
-        return load_contract(self.spark, self.folder)
+        return load_contract(self.spark, self.folder, include_optional=self.optional_columns)
 
     @property
     def columns(self) -> list[str]:

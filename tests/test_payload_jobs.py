@@ -494,3 +494,25 @@ def test_parse_json(spark, request, msgs, folder_name):
             res = r.doc["results"] if r.doc is not None else None
             first = res[0] if res else None
             assert (first["email"] if first is not None else None) == model.typed(r0, "email", "string")
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_email_domain_limit(spark, request, msgs, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    contract = Inputs(spark, folder).table("column_contract").collect()
+    limit = next(r.max_length for r in contract if r.column_name == "email_domain")
+    base = max((r.id for r in Inputs(spark, folder).loaded_users.select("id").collect()), default=0)
+
+    def domain(email):
+        if email is None or "@" not in email or not email.rsplit("@", 1)[1]:
+            return None
+        return email.rsplit("@", 1)[1].lower()
+
+    rows = [m for m in msgs(folder_name) if m["status"] == "loadable"
+            and (limit is None or domain(m["cols"]["email"]) is None or len(domain(m["cols"]["email"])) <= limit)]
+    rows.sort(key=lambda m: (m["partition"], m["offset"]))
+    exp = [(m["partition"], m["offset"], base + i + 1, *[_norm(m["cols"][n]) for n in model.NAMES],
+            domain(m["cols"]["email"])) for i, m in enumerate(rows)]
+    got = loading.email_domain_limit(spark, folder)
+    assert got.columns[-1] == "email_domain"
+    assert_same_rows(rows_of_spark(got, got.columns), exp, "email_domain_limit")
