@@ -43,15 +43,17 @@ def _clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(df.repartition(*_cols(keys)))
 
 
-def global_rank(df: DataFrame, group: Sequence[str], bucket: str, order: Sequence[str], out: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, group: Sequence[str], bucket: str, order: Sequence[str], out: str = "rank",
+                materialize: bool = True) -> DataFrame:
     """1-based rank of each row in the order (group, bucket, order) over the whole frame.
 
     Counts per (group, bucket) are summed in order over the small count table;
     each row adds its row number inside its bucket.  Rows with equal sort keys
-    get distinct ranks.
+    get distinct ranks.  Pass ``materialize=False`` when ``df`` already reads
+    from a cache, so it is not written out once more.
     """
     keys = [*group, bucket]
-    part = _clustered(df, keys)
+    part = _clustered(df, keys) if materialize else df.repartition(*_cols(keys))
     counts = part.groupBy(*keys).agg(F.count(F.lit(1)).alias("_o_n"))
     before = Window.orderBy(*_cols(keys)).rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select(*keys, F.coalesce(F.sum("_o_n").over(before), F.lit(0)).alias("_o_base"))
