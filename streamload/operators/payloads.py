@@ -29,7 +29,7 @@ from streamload.functions.json import (
 )
 from streamload.functions.text import ANY_CASE_UUID, email_domain, utf8_text
 from streamload.functions.time import parse_instant
-from streamload.operators.records import distinct_messages
+from streamload.operators.records import distinct_messages, spread
 from streamload.sources.tables import ColumnSpec
 
 NULL_VALUE = "null_value"
@@ -68,9 +68,13 @@ def payload_schema(schema: T.StructType, contract: Sequence[ColumnSpec], extra_p
 
 
 def with_parsed(records: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add ``_text`` (decoded value), ``_doc`` (typed struct) and ``_r0`` (first profile)."""
+    """Add ``_text`` (decoded value), ``_doc`` (typed struct) and ``_r0`` (first profile).
+
+    Records from a source with too few splits are spread first, so the parse
+    runs on every core.
+    """
     text = utf8_text(F.col("value"))
-    return (records.withColumn("_text", text)
+    return (spread(records).withColumn("_text", text)
             .withColumn("_doc", parse_json(F.col("_text"), schema))
             .withColumn("_r0", first_element(F.col("_doc").getField(ROOT))))
 

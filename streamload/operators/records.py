@@ -11,19 +11,27 @@ from streamload.functions.text import is_valid_utf8, utf8_text
 from streamload.sources.tables import MESSAGE_KEY
 
 
-def distinct_messages(records: DataFrame, columns: Sequence[str | Column] | None = None) -> DataFrame:
+def distinct_messages(records: DataFrame, columns: Sequence[str | Column] | None = None,
+                      spread_first: bool = False) -> DataFrame:
     """One row per message: rows equal in (topic, partition, offset) are copies of one record.
 
     Pass ``columns`` to project before the de-duplicating shuffle, so that only
     the columns a job needs (not whole payloads) cross the network.  The
     aggregation is partial on the map side, so copies landing in the same input
-    split never leave it.
+    split never leave it.  A source with too few splits is spread by message
+    key after the projection (or before it, with ``spread_first``, when the
+    projected columns are expensive to compute), and the de-duplication reuses
+    that partitioning.
     """
+    if spread_first:
+        records = spread(records)
     if columns is None:
         df = records
     else:
         extra = [c for c in columns if not (isinstance(c, str) and c in MESSAGE_KEY)]
         df = records.select(*MESSAGE_KEY, *extra)
+    if not spread_first:
+        df = spread(df)
     return df.dropDuplicates(MESSAGE_KEY)
 
 
@@ -70,6 +78,8 @@ def spread(records: DataFrame, min_tasks: int | None = None) -> DataFrame:
     de-duplication needs anyway, so it costs no second shuffle.  Sources that
     already have enough splits are left alone.
     """
+    if records.isStreaming:
+        return records
     target = min_tasks or records.sparkSession.sparkContext.defaultParallelism
     if records.rdd.getNumPartitions() >= target:
         return records

@@ -46,5 +46,5 @@ def redact_payload(text: Column, secrets: Sequence[str] = LOGIN_SECRETS, root: s
 def redact_records(records: DataFrame) -> DataFrame:
     """One row per non-NULL message: whether it parsed as a JSON object, and its redacted text."""
     msgs = distinct_messages(records.where(F.col("value").isNotNull()),
-                             [redact_payload(utf8_text(F.col("value"))).alias("redacted")])
+                             [redact_payload(utf8_text(F.col("value"))).alias("redacted")], spread_first=True)
     return msgs.select("partition", "offset", F.col("redacted").isNotNull().alias("parsed"), "redacted")
