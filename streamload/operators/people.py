@@ -97,7 +97,9 @@ def resolve_identities(users: DataFrame) -> DataFrame:
 
     Label propagation on the bipartite graph of rows and keys: every key takes
     the smallest label of its rows, every row the smallest label of its keys,
-    until nothing changes.  Both steps are partial aggregations (a key shared
+    and then the label of the row its label names (pointer jumping, which
+    shortens long chains of links in a few rounds), until nothing changes.
+    The aggregation steps are partial (a key shared
     by a tenth of all rows is pre-reduced on each task), and the lineage is cut
     with reliable checkpoints so long chains neither grow the plan nor depend
     on executors that may be lost.  Each row's person_id is the smallest id of
@@ -114,6 +116,10 @@ def resolve_identities(users: DataFrame) -> DataFrame:
         updated = (labels.join(proposed, "id", "left")
                    .select("id", F.least("label", F.coalesce("candidate", "label")).alias("label"),
                            (F.coalesce("candidate", "label") < F.col("label")).alias("_changed")))
+        hop = updated.select(F.col("id").alias("_via"), F.col("label").alias("_hop"))
+        updated = (updated.join(hop, F.col("label") == F.col("_via"), "left")
+                   .select("id", F.least("label", F.coalesce("_hop", "label")).alias("label"),
+                           (F.col("_changed") | (F.coalesce("_hop", "label") < F.col("label"))).alias("_changed")))
         updated = updated.checkpoint()
         changed = updated.where("_changed").limit(1).count()
         labels = updated.select("id", "label")

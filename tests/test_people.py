@@ -134,3 +134,13 @@ def test_age_mismatch_counts_birthdays_and_leap_days(spark):
     assert people.age_mismatches(_users_frame(spark, leap), as_of="2027-02-28").collect()[0].implied_age == 26
     assert people.age_mismatches(_users_frame(spark, leap), as_of="2027-03-01").collect()[0].implied_age == 27
     assert people.age_mismatches(_users_frame(spark, leap), as_of="2028-02-29").collect()[0].implied_age == 28
+
+
+def test_identity_resolution_long_chain(spark):
+    # Made-up rows for the test: rows i and i + 1 share a uuid (i even) or an email (i odd),
+    # so all of them form one chain whose smallest id sits at the far end.
+    n = 300
+    rows = [(10_000 - i, f"u{i // 2}", f"e{(i + 1) // 2}@chain.test", None) for i in range(n)]
+    df = spark.createDataFrame(rows, "id long, uuid string, email string, phone string")
+    got = {r.id: r.person_id for r in people.resolve_identities(df).collect()}
+    assert set(got.values()) == {10_000 - (n - 1)} and len(got) == n
