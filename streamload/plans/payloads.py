@@ -160,3 +160,23 @@ def parse_json_job(spark: SparkSession, folder: str, version: int = 2) -> DataFr
         is_json_object(F.col("_text"), F.col("_doc")).alias("is_object"),
         (F.col("_doc").isNotNull() & F.col("_doc")[CORRUPT].isNull()).alias("clean"))
     return distinct_messages(out).select("partition", "offset", "doc", "is_object", "clean")
+
+
+def set_aside_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day: messages set aside, by reason (malformed_json, no_results) or by the column a reject broke.
+
+    ``kind`` is ``quarantine`` or ``reject``; ``detail`` the reason or the
+    violated column (a reject over two limits counts once per column);
+    ``share`` is the count over the day's non-NULL messages.
+    """
+    inp = Inputs(spark, folder)
+    cl = inp.classified(raw_text=False).where(F.col("status") != payloads.NULL_VALUE).withColumn(
+        "day", utc_date(F.col("timestamp")))
+    totals = cl.groupBy("day").agg(F.count(F.lit(1)).alias("_total"))
+    quarantined = cl.where(F.col("status").isin(*payloads.QUARANTINE_REASONS)).select(
+        "day", F.lit("quarantine").alias("kind"), F.col("status").alias("detail"))
+    rejected = cl.where(F.col("status") == payloads.REJECTED).select(
+        "day", F.lit("reject").alias("kind"), F.explode("violations").alias("detail"))
+    counts = quarantined.unionByName(rejected).groupBy("day", "kind", "detail").agg(F.count(F.lit(1)).alias("n_messages"))
+    return counts.join(totals, "day").select(
+        "day", "kind", "detail", "n_messages", (F.col("n_messages") / F.col("_total")).cast("double").alias("share"))

@@ -516,3 +516,21 @@ def test_email_domain_limit(spark, request, msgs, folder_name):
     got = loading.email_domain_limit(spark, folder)
     assert got.columns[-1] == "email_domain"
     assert_same_rows(rows_of_spark(got, got.columns), exp, "email_domain_limit")
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_set_aside_daily(spark, request, msgs, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    ms = msgs(folder_name)
+    per_day = Counter(utc_day(m["timestamp"]) for m in ms if m["value"] is not None)
+    counts = Counter()
+    for m in ms:
+        d = utc_day(m["timestamp"])
+        if m["status"] in ("malformed_json", "no_results"):
+            counts[(d, "quarantine", m["status"])] += 1
+        elif m["status"] == "rejected":
+            for col in m["violations"]:
+                counts[(d, "reject", col)] += 1
+    exp = [(d, k, det, n, round(n / per_day[d], 9)) for (d, k, det), n in counts.items()]
+    got = payloads.set_aside_daily(spark, folder)
+    assert_same_rows(rows_of_spark(got, got.columns), exp, "set_aside_daily")
