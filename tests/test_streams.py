@@ -79,3 +79,39 @@ def test_event_time_jobs(spark, request, folder_name):
     exp = [(min(c)[1], min(c)[2], min(c)[0], len(c)) for c in copies.values()]
     got = streams.dedupe_redelivery(spark, folder)
     assert_same_rows(rows_of_spark(got, got.columns), exp, "dedupe_redelivery")
+
+
+def test_archive_rewrites_only_the_days_it_is_given(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from streamload.functions.time import utc_date
+    from streamload.operators import log
+
+    path = str(tmp_path / "archive")
+    records = Inputs(spark, sf0001).records
+    first = log.archive(records, path)
+    n = first.count()
+    days = sorted(r[0] for r in first.select("event_date").distinct().collect())
+    one_day = records.where(utc_date(F.col("timestamp")) == F.lit(days[0]))
+    again = log.archive(one_day, path)
+    assert again.count() == n
+    assert again.select("topic", "partition", "offset").distinct().count() == n
+
+
+def test_redelivery_filter_keeps_first_copy_of_each_value(spark, sf0001, tmp_path):
+    from streamload.streaming.jobs import drop_redeliveries
+
+    msgs = _messages(spark, sf0001)
+    stream = streams.topic_stream(spark, sf0001)
+    got = streams.collect_batches(drop_redeliveries(stream), str(tmp_path / "out"))
+    values = [bytes(r.value) for r in got.where("value is not null").collect()]
+    assert len(values) == len(set(values)) == len({bytes(m.value) for m in msgs if m.value is not None})
+
+
+def test_redelivery_filter_keeps_records_without_value(spark, sf0001, tmp_path):
+    from streamload.streaming.jobs import drop_redeliveries
+
+    msgs = _messages(spark, sf0001)
+    got = streams.collect_batches(drop_redeliveries(streams.topic_stream(spark, sf0001)), str(tmp_path / "out"))
+    nulls = {(r.partition, r.offset) for r in got.where("value is null").collect()}
+    assert nulls == {(m.partition, m.offset) for m in msgs if m.value is None}
