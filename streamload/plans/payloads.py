@@ -88,8 +88,12 @@ def enforce_table_contract(spark: SparkSession, folder: str, check_uuid: bool =
 
 
 def contract_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per limited column: rows over the limit and the longest value seen."""
-    inp = Inputs(spark, folder)
+    """Per column of the target with a length limit: rows over the limit and the longest value seen.
+
+    The optional ``email_domain`` column is included, derived from each
+    flattened row's email as the load would derive it.
+    """
+    inp = Inputs(spark, folder, optional_columns=True)
     rows = payloads.flatten_first(inp.records, inp.schema, inp.contract)
     return inspect.length_violations(rows, inp.contract)
 

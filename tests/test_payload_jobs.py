@@ -416,7 +416,10 @@ def test_quarantine_and_violations(spark, request, msgs, folder_name):
     flat = [model.flatten_first(m["value"]) for m in ms if m["value"] is not None]
     limits = model.limits_of(Inputs(spark, folder).table("column_contract").collect())
     exp = []
-    for name, _, _, _ in model.COLUMNS:
+    for f in flat:
+        e = f["email"]
+        f["email_domain"] = e.rsplit("@", 1)[1].lower() if e is not None and "@" in e and e.rsplit("@", 1)[1] else None
+    for name in [*model.NAMES, "email_domain"]:
         limit = limits.get(name)
         if limit is None:
             continue
@@ -428,7 +431,7 @@ def test_quarantine_and_violations(spark, request, msgs, folder_name):
     for check in (False, True):
         exp = []
         for m, f in zip([m for m in ms if m["value"] is not None], flat):
-            bad = [name for name, _, _, _ in model.COLUMNS
+            bad = [name for name in model.NAMES
                    if f[name] is not None and ((limits.get(name) is not None and len(f[name]) > limits[name])
                                                or (check and name == "uuid" and not uuid_re.fullmatch(f[name])))]
             exp.append((m["partition"], m["offset"], not bad, tuple(bad)))
