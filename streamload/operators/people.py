@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamload.functions.text import (
-    ascii_digits, canonical_uuid, email_domain, fold, strip_space, uuid_key,
+    ascii_digits, canonical_uuid, email_domain, fold, strip_space,
 )
 from streamload.functions.time import utc_date, whole_years
 

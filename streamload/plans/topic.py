@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streamload.operators import log
 from streamload.operators.records import decode_records, distinct_messages, drop_null_values

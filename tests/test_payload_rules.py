@@ -1,7 +1,6 @@
 """The Spark classifier and flattener against the plain-Python model, message by message."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from streamload.operators import payloads
 from streamload.plans.inputs import Inputs

@@ -1,7 +1,6 @@
 """Retries, fallback, batch folders, replay and topic publishing."""
 
 import json
-import os
 
 import pytest
 
