@@ -58,7 +58,7 @@ def encode_records(df: DataFrame, value_columns: Sequence[str], key_column: str
     """
     value = F.to_json(
         F.struct(*[F.col(c) for c in value_columns]),
-        {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"},
+        {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
     )
     key = F.col(key_column).cast("binary") if key_column else F.lit(None).cast("binary")
     return df.withColumn("key", key).withColumn("value", value.cast("binary"))
