@@ -6,7 +6,6 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamload.functions.json import schema_from_document
@@ -46,13 +45,25 @@ class ColumnSpec:
     optional: bool
 
 
+# Configuration tables already read, per Spark application and path.
+_CONFIG: dict = {}
+
+
+def _config_rows(spark: SparkSession, folder: str, name: str):
+    """Rows of a small, fixed configuration table, read once per application."""
+    key = (spark.sparkContext.applicationId, table_path(folder, name))
+    if key not in _CONFIG:
+        _CONFIG[key] = read_table(spark, folder, name).collect()
+    return _CONFIG[key]
+
+
 def load_contract(spark: SparkSession, folder: str, include_optional: bool = False) -> list[ColumnSpec]:
     """The target table's columns in position order.
 
     The contract is a small, fixed configuration table, so it is read once on
     the driver.  Optional derived columns are left out unless asked for.
     """
-    rows = read_table(spark, folder, "column_contract").orderBy("position").collect()
+    rows = sorted(_config_rows(spark, folder, "column_contract"), key=lambda r: r["position"])
     specs = [
         ColumnSpec(r["position"], r["column_name"], r["source_path"], r["data_type"], r["max_length"], bool(r["optional"]))
         for r in rows
@@ -62,11 +73,10 @@ def load_contract(spark: SparkSession, folder: str, include_optional: bool = Fal
 
 def load_schema_document(spark: SparkSession, folder: str, version: int) -> str:
     """The payload schema document of one stored version."""
-    rows = (read_table(spark, folder, "payload_schemas")
-            .where(F.col("version") == version).select("schema_json").limit(1).collect())
+    rows = [r for r in _config_rows(spark, folder, "payload_schemas") if r["version"] == version]
     if not rows:
         raise KeyError(f"no payload schema with version {version}")
-    return rows[0][0]
+    return rows[0]["schema_json"]
 
 
 def load_schema(spark: SparkSession, folder: str, version: int = 2) -> T.StructType:
@@ -75,5 +85,6 @@ def load_schema(spark: SparkSession, folder: str, version: int = 2) -> T.StructT
 
 def load_all_schemas(spark: SparkSession, folder: str) -> list[tuple[int, int, T.StructType]]:
     """(schema_id, version, schema) of every stored payload schema."""
-    rows = read_table(spark, folder, "payload_schemas").select("schema_id", "version", "schema_json").collect()
-    return [(r[0], r[1], schema_from_document(r[2])) for r in sorted(rows)]
+    rows = _config_rows(spark, folder, "payload_schemas")
+    return sorted(((r["schema_id"], r["version"], schema_from_document(r["schema_json"])) for r in rows),
+                  key=lambda x: (x[0], x[1]))
