@@ -15,11 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local folder only when none is set."""
+    """The session's checkpoint folder.
+
+    A fresh local folder is made only for a local master with nothing set; a
+    cluster must name a shared folder, since executors on other machines
+    cannot read a machine-local one.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if not configured and not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="streamload-"))
         root = sc.getCheckpointDir()
     return root
