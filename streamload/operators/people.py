@@ -132,35 +132,49 @@ def normalise_first_name(name):
     return F.lower(strip_space(name))
 
 
-def impute_gender(users: DataFrame, min_support: int = 1, train=None) -> DataFrame:
+def _majority(labelled: DataFrame, key: str, min_support: int) -> DataFrame:
+    """Per value of ``key``: the gender with a strict majority of its labelled rows, share and support."""
+    votes = labelled.groupBy(key, "_g").agg(F.count(F.lit(1)).alias("_n"))
+    per_key = votes.groupBy(key).agg(
+        F.max_by(F.struct("_g", "_n"), F.struct("_n", "_g")).alias("_top"),
+        F.sum("_n").alias("_total"), F.max("_n").alias("_best"))
+    return per_key.where((F.col("_best") * 2 > F.col("_total")) & (F.col("_total") >= min_support)).select(
+        key, F.col("_top._g").alias(f"{key}_gender"),
+        (F.col("_best") / F.col("_total")).cast("double").alias(f"{key}_conf"), F.col("_total").alias(f"{key}_support"))
+
+
+def impute_gender(users: DataFrame, min_support: int = 1, suffix_support: int = 5, train=None) -> DataFrame:
     """Fill missing gender from first names learnt on labelled rows.
 
-    For each normalised first name the labelled rows (gender 'male' or
-    'female', or any recorded value) vote; the majority value wins when it
-    has a strict majority, with its share as confidence.  Rows with a gender
-    keep it.  ``train`` restricts learning to rows passing a condition, which
-    is how the accuracy is measured on held-out rows.
+    For each normalised first name the labelled rows vote; the value with a
+    strict majority wins, with its share as confidence.  A name without such
+    a majority falls back to the vote of all labelled names sharing its last
+    two letters (``basis`` tells which was used).  Rows with a gender keep
+    it.  ``train`` restricts learning to rows passing a condition, which is
+    how accuracy is measured on held-out rows.  Both models are aggregations
+    (one row per name or suffix), so a very common name is pre-counted on
+    every task.
     """
-    base = users.withColumn("_name", normalise_first_name(F.col("name_first")))
+    base = users.withColumn("_name", normalise_first_name(F.col("name_first"))).withColumn(
+        "_suffix", F.when(F.length("_name") >= 2, F.substring("_name", -2, 2)))
     labelled = base.where(F.col("gender").isNotNull() & F.col("_name").isNotNull() & (F.length("_name") > 0))
     if train is not None:
         labelled = labelled.where(train)
-    votes = labelled.groupBy("_name", F.lower(strip_space(F.col("gender"))).alias("_g")).agg(F.count(F.lit(1)).alias("_n"))
-    per_name = votes.groupBy("_name").agg(
-        F.max_by(F.struct("_g", "_n"), F.struct("_n", "_g")).alias("_top"),
-        F.sum("_n").alias("_total"),
-        F.count(F.lit(1)).alias("_kinds"),
-        F.max("_n").alias("_best"))
-    # A strict majority: the best count is more than half of all votes.
-    model = per_name.where((F.col("_best") * 2 > F.col("_total")) & (F.col("_total") >= min_support)).select(
-        "_name", F.col("_top._g").alias("predicted_gender"),
-        (F.col("_best") / F.col("_total")).cast("double").alias("confidence"), F.col("_total").alias("support"))
-    out = base.join(model, "_name", "left")
-    filled = F.coalesce(F.col("gender"), F.col("predicted_gender"))
+    labelled = labelled.withColumn("_g", F.lower(strip_space(F.col("gender"))))
+    by_name = _majority(labelled, "_name", min_support)
+    by_suffix = _majority(labelled.where(F.col("_suffix").isNotNull()), "_suffix", suffix_support)
+    out = base.join(by_name, "_name", "left").join(by_suffix, "_suffix", "left")
+    use_name = F.col("_name_gender").isNotNull()
+    predicted = F.when(use_name, F.col("_name_gender")).otherwise(F.col("_suffix_gender"))
+    basis = F.when(use_name, F.lit("name")).when(F.col("_suffix_gender").isNotNull(), F.lit("suffix"))
+    confidence = F.when(use_name, F.col("_name_conf")).otherwise(F.col("_suffix_conf"))
+    support = F.when(use_name, F.col("_name_support")).otherwise(F.col("_suffix_support"))
+    filled = F.coalesce(F.col("gender"), predicted)
     source = (F.when(F.col("gender").isNotNull(), F.lit("observed"))
-              .when(F.col("predicted_gender").isNotNull(), F.lit("imputed")).otherwise(F.lit("unknown")))
-    return out.select("id", "name_first", "gender", "predicted_gender", filled.alias("gender_filled"),
-                      source.alias("source"), "confidence", F.coalesce("support", F.lit(0)).cast("long").alias("support"))
+              .when(predicted.isNotNull(), F.lit("imputed")).otherwise(F.lit("unknown")))
+    return out.select("id", "name_first", "gender", predicted.alias("predicted_gender"), filled.alias("gender_filled"),
+                      source.alias("source"), basis.alias("basis"), confidence.alias("confidence"),
+                      F.coalesce(support, F.lit(0)).cast("long").alias("support"))
 
 
 def uuid_problems(users: DataFrame) -> DataFrame:
