@@ -67,14 +67,14 @@ def payload_schema(schema: T.StructType, contract: Sequence[ColumnSpec], extra_p
     return prune_schema(schema, paths)
 
 
-def with_parsed(records: DataFrame, schema: T.StructType) -> DataFrame:
+def with_parsed(records: DataFrame, schema: T.StructType, spread_input: bool = True) -> DataFrame:
     """Add ``_text`` (decoded value), ``_doc`` (typed struct) and ``_r0`` (first profile).
 
     Records from a source with too few splits are spread first, so the parse
     runs on every core.
     """
     text = utf8_text(F.col("value"))
-    return (spread(records).withColumn("_text", text)
+    return ((spread(records) if spread_input else records).withColumn("_text", text)
             .withColumn("_doc", parse_json(F.col("_text"), schema))
             .withColumn("_r0", first_element(F.col("_doc").getField(ROOT))))
 
@@ -130,7 +130,8 @@ def violations(contract: Sequence[ColumnSpec], check_uuid: bool = False, uuid_co
 
 def classify(records: DataFrame, schema: T.StructType, contract: Sequence[ColumnSpec],
              check_uuid: bool = False, keep: Sequence[str] = ("timestamp",),
-             raw_text: bool = True, extra: dict[str, Column] | None = None, dedupe: bool = True) -> DataFrame:
+             raw_text: bool = True, extra: dict[str, Column] | None = None, dedupe: bool = True,
+             spread_input: bool = True) -> DataFrame:
     """One row per message with its ``status``, ``violations``, the target columns and ``raw_value``.
 
     ``raw_value`` (the decoded text) is only kept for quarantined messages, so
@@ -139,7 +140,7 @@ def classify(records: DataFrame, schema: T.StructType, contract: Sequence[Column
     the parsed record (``_text``, ``_doc``, ``_r0``).  Streams pass
     ``dedupe=False`` and remove copies with a watermark instead.
     """
-    parsed = with_parsed(records, payload_schema(schema, contract))
+    parsed = with_parsed(records, payload_schema(schema, contract), spread_input)
     names = column_names(contract)
     flat = parsed.select(
         "topic", "partition", "offset", *keep,
