@@ -184,3 +184,9 @@ def set_aside_daily(spark: SparkSession, folder: str) -> DataFrame:
     counts = quarantined.unionByName(rejected).groupBy("day", "kind", "detail").agg(F.count(F.lit(1)).alias("n_messages"))
     return counts.join(totals, "day").select(
         "day", "kind", "detail", "n_messages", (F.col("n_messages") / F.col("_total")).cast("double").alias("share"))
+
+
+def registration_before_birth(spark: SparkSession, folder: str, as_of: str = "2026-03-16") -> DataFrame:
+    """First profiles registered before their birth, or with a registration age that disagrees with the date."""
+    inp = Inputs(spark, folder)
+    return inspect.registration_issues(inp.records, inp.schema, as_of)

@@ -536,3 +536,38 @@ def test_set_aside_daily(spark, request, msgs, folder_name):
     exp = [(d, k, det, n, round(n / per_day[d], 9)) for (d, k, det), n in counts.items()]
     got = payloads.set_aside_daily(spark, folder)
     assert_same_rows(rows_of_spark(got, got.columns), exp, "set_aside_daily")
+
+
+def _years(born, as_of):
+    leap = (as_of.year % 4 == 0 and as_of.year % 100 != 0) or as_of.year % 400 == 0
+    bm, bd = (3, 1) if (born.month, born.day) == (2, 29) and not leap else (born.month, born.day)
+    return as_of.year - born.year - (1 if (as_of.month, as_of.day) < (bm, bd) else 0)
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_registration_before_birth(spark, request, msgs, folder_name):
+    import datetime as _dt
+    folder = request.getfixturevalue(folder_name)
+    as_of = _dt.date(2026, 3, 16)
+    exp = []
+    for m in msgs(folder_name):
+        r0 = model.first_profile(m["doc"]) if m["value"] is not None and is_obj(m) else None
+        if r0 is None:
+            continue
+        born = model.instant(model.raw(r0, "dob.date"))
+        reg = model.instant(model.raw(r0, "registered.date"))
+        age = model.typed(r0, "registered.age", "int")
+        implied = _years(reg.date(), as_of) if reg is not None else None
+        issue = None
+        if reg is not None and born is not None and reg < born:
+            issue = "registered_before_birth"
+        elif age is not None and implied is not None and abs(age - implied) > 1:
+            issue = "registered_age_mismatch"
+        if issue:
+            exp.append((m["partition"], m["offset"], _profile_uuid_key(r0), born, reg, age, implied, issue))
+    got = payloads.registration_before_birth(spark, folder)
+    assert_same_rows(rows_of_spark(got, got.columns), [tuple(_norm(x) for x in e) for e in exp], "registration_before_birth")
+
+
+def _profile_uuid_key(r0):
+    return _uuid_key(model.typed(r0, "login.uuid", "string"))
