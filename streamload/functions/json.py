@@ -105,19 +105,29 @@ def leaf_paths(schema: T.DataType, prefix: str = "") -> list[tuple[str, T.DataTy
 def parse_json(text: Column, schema: T.StructType) -> Column:
     """Type JSON text with a schema; the struct carries ``_corrupt_record`` when anything failed."""
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(text, with_corrupt, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
+
+
+def is_one_json_value(text: Column) -> Column:
+    """True when the text is exactly one JSON value, with nothing after it.
+
+    As the only element of an array the value must end where the text does.
+    That test lets names and texts in single quotes pass, so a text holding an
+    apostrophe must also parse strictly.
+    """
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    return alone & (~F.contains(text, F.lit("'")) | F.try_parse_json(text).isNotNull())
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when the text is one JSON object.
 
-    A clean parse settles it; only records the parser flagged are looked at
-    again, so the second scan of the text costs nothing on good data.
+    The parser stops at the end of the first value, so the text is scanned once
+    more for anything after it.
     """
-    return parsed.isNotNull() & (
-        parsed[CORRUPT].isNull()
-        | F.coalesce(F.startswith(F.get_json_object(text, "$"), F.lit("{")), F.lit(False))
-    )
+    return parsed.isNotNull() & F.coalesce(
+        (parsed[CORRUPT].isNull() | F.startswith(F.get_json_object(text, "$"), F.lit("{"))) & is_one_json_value(text), F.lit(False))
 
 
 def leaf_mistyped(text: Column, parsed: Column, json_path: str, typed: Column) -> Column:

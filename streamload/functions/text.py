@@ -50,9 +50,9 @@ def ascii_digits(text: Column) -> Column:
 
 
 # Canonical text form of a UUID: 8-4-4-4-12 lower-case hexadecimal digits.
-CANONICAL_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+CANONICAL_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 # Same layout in either case, as a target table's UUID check accepts it.
-ANY_CASE_UUID = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+ANY_CASE_UUID = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 def canonical_uuid(uuid: Column) -> Column:
@@ -67,5 +67,5 @@ def canonical_uuid(uuid: Column) -> Column:
     )
     return (
         F.when(k.rlike(CANONICAL_UUID), k)
-        .when(k.rlike(r"^[0-9a-f]{32}$"), dashed)
+        .when(k.rlike(r"^[0-9a-f]{32}\z"), dashed)
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamload.functions.json import is_one_json_value
 from streamload.functions.time import utc_date
 from streamload.sinks.topic import HEADERS
 
@@ -39,7 +40,7 @@ def latency_percentiles(fetches: DataFrame, accuracy: int = 10_000) -> DataFrame
 def publish_decision(fetches: DataFrame) -> DataFrame:
     """Each request with ``published`` and, for the others, the reason it was not published."""
     ok = F.col("http_status") == 200
-    is_json = F.try_parse_json(F.col("body")).isNotNull()
+    is_json = is_one_json_value(F.col("body"))
     reason = (F.when(F.col("http_status").isNull(), F.lit("no_response"))
               .when(~ok, F.concat(F.lit("http_status_"), F.col("http_status").cast("string")))
               .when(F.col("body").isNull(), F.lit("empty_body"))

@@ -11,27 +11,20 @@ from streamload.functions.text import is_valid_utf8, utf8_text
 from streamload.sources.tables import MESSAGE_KEY
 
 
-def distinct_messages(records: DataFrame, columns: Sequence[str | Column] | None = None,
-                      spread_first: bool = False) -> DataFrame:
+def distinct_messages(records: DataFrame, columns: Sequence[str | Column] | None = None) -> DataFrame:
     """One row per message: rows equal in (topic, partition, offset) are copies of one record.
 
     Pass ``columns`` to project before the de-duplicating shuffle, so that only
     the columns a job needs (not whole payloads) cross the network.  The
     aggregation is partial on the map side, so copies landing in the same input
-    split never leave it.  A source with too few splits is spread by message
-    key after the projection (or before it, with ``spread_first``, when the
-    projected columns are expensive to compute), and the de-duplication reuses
-    that partitioning.
+    split never leave it.  Records that were dealt out by message key as they
+    were read (see ``spread``) are not shuffled again.
     """
-    if spread_first:
-        records = spread(records)
     if columns is None:
         df = records
     else:
         extra = [c for c in columns if not (isinstance(c, str) and c in MESSAGE_KEY)]
         df = records.select(*MESSAGE_KEY, *extra)
-    if not spread_first:
-        df = spread(df)
     return df.dropDuplicates(MESSAGE_KEY)
 
 
@@ -69,18 +62,10 @@ def value_hash(value: Column) -> Column:
     return F.sha2(value, 256)
 
 
-def spread(records: DataFrame, min_tasks: int | None = None) -> DataFrame:
-    """Spread records over at least ``min_tasks`` tasks (default: the cluster's cores) by message key.
+def spread(records: DataFrame, tasks: int | None) -> DataFrame:
+    """Deal records out over ``tasks`` tasks by message key; None leaves them as the source splits them.
 
-    A source with few splits (a topic with three partitions, a file with one
-    row group) would otherwise parse everything in a handful of tasks.  The
-    hash partitioning on (topic, partition, offset) is the one the
-    de-duplication needs anyway, so it costs no second shuffle.  Sources that
-    already have enough splits are left alone.
+    For sources of few splits (a topic with three partitions, a file with one
+    row group), which would otherwise parse everything in a handful of tasks.
     """
-    if records.isStreaming:
-        return records
-    target = min_tasks or records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= target:
-        return records
-    return records.repartition(target, *MESSAGE_KEY)
+    return records.repartition(tasks, *MESSAGE_KEY) if tasks else records

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from streamload.operators import payloads
+from streamload.operators.records import spread
 from streamload.sources.tables import ColumnSpec, load_contract, load_schema, read_table
 
 
@@ -24,7 +25,9 @@ class Inputs:
 
     @property
     def records(self) -> DataFrame:
-        return self.table("profile_records")
+        """The topic log, dealt over as many tasks as the session's ``spark.streamload.parseTasks`` says, if set."""
+        tasks = self.spark.conf.get("spark.streamload.parseTasks", "0")
+        return spread(self.table("profile_records"), int(tasks))
 
     @property
     def loaded_users(self) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamload.operators.ordered import global_rank
+from streamload.workspace import exists
 
 # Producer settings: acknowledgement by all replicas, 3 retries, gzip, 16 KiB batches,
 # 5 ms linger and one request in flight per connection.
@@ -63,11 +64,10 @@ def publish(records: DataFrame, topic: str, path: str | None = None, fmt: str =
 
 def _next_offsets(spark: SparkSession, path: str, topic: str, fmt: str) -> DataFrame:
     """First free offset of each partition of a topic folder (one row per partition)."""
-    try:
-        existing = spark.read.format(fmt).schema(TOPIC_FOLDER_SCHEMA).load(path).where(F.col("topic") == topic)
-        return existing.groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
-    except Exception:
+    if not exists(spark, path):
         return spark.createDataFrame([], "partition int, _next long")
+    existing = spark.read.format(fmt).schema(TOPIC_FOLDER_SCHEMA).load(path).where(F.col("topic") == topic)
+    return existing.groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
 
 
 def read_topic_folder(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
