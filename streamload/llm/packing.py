@@ -49,7 +49,9 @@ class WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
-        if len(text) > 1 and text[-1] in ".," and text[-2].isalpha():
+        if word.isalpha() and word.islower():
+            ids = self.pack([t.id for t in self.tokenize(text)]).tobytes()
+        elif len(text) > 1 and text[-1] in ".," and text[-2].isalpha():
             ids = self[word[:-1]] + self[word[-1:]]  # a stop or comma after a letter is a token of its own
         elif text.isalpha() and "Σ" not in text and is_normalized("NFC", text):  # that capital has two small forms
             small = text.lower()
@@ -89,7 +91,8 @@ def _encode(vocabulary: str, end_id: int, dtype: str):
         end = np.array([end_id], dtype)
         project = np.random.default_rng(7).standard_normal((VECTOR, DIMENSIONS), np.float32)
         arrays = [np.concatenate([ids, end]) for ids in state["words"].texts(texts)]
-        vectors = [(np.bincount(a * np.uint32(0x9E3779B1) >> np.uint32(20), minlength=VECTOR) / len(a)) @ project for a in arrays]
+        # The product of the hashed vector and the projection, without writing out the vector's many zeros.
+        vectors = [project[a * np.uint32(0x9E3779B1) >> np.uint32(20)].mean(axis=0) for a in arrays]
         return pa.StructArray.from_arrays([
             pa.array([a.tobytes() for a in arrays], pa.binary()), pa.array([len(a) for a in arrays], pa.int32()),
             pa.array([v.tolist() for v in vectors], pa.list_(pa.float32()))], ["ids", "tokens", "vector"])
