@@ -87,8 +87,7 @@ def test_profiles_publish(spark, request, folder_name):
                 pass
     got = api.topic_publish(spark, folder).collect()
     assert sorted(r.request_id for r in got) == sorted(expected)
-    assert {(r.partition, r.offset) for r in got} == {(r.partition, r.offset) for r in got} and \
-        len({(r.partition, r.offset) for r in got}) == len(got)
+    assert len({(r.partition, r.offset) for r in got}) == len(got)
     for r in got:
         assert r.topic == "user-profiles" and r.key is None
         assert json.loads(bytes(r.value).decode("utf-8")) == expected[r.request_id]

@@ -4,9 +4,11 @@ import datetime as dt
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from streamload.plans import streams
 from streamload.plans.inputs import Inputs
+from streamload.streaming.jobs import merge_sessions
 from tests import payload_model as model
 from tests.compare import _norm, assert_same_rows, rows_of_spark
 
@@ -44,6 +46,30 @@ def test_starting_offsets(spark, sf0001, tmp_path):
     assert streams.starting_offsets(spark, sf0001, "earliest", checkpoint=ckpt).count() == 0
 
 
+def test_latest_start_takes_only_records_added_later(spark, sf0001, tmp_path):
+    table, ckpt = str(tmp_path / "profile_records.parquet"), str(tmp_path / "ckpt")
+    records = Inputs(spark, sf0001).table("profile_records")
+    records.repartition(3).write.parquet(table)
+    assert streams.starting_offsets(spark, str(tmp_path), "latest", checkpoint=ckpt).count() == 0
+    later = records.where("partition = 0").withColumn("offset", F.col("offset") + 1_000_000)
+    later.write.mode("append").parquet(table)
+    got = streams.starting_offsets(spark, str(tmp_path), "latest", checkpoint=ckpt)
+    assert {(r.partition, r.offset) for r in got.collect()} == {(r.partition, r.offset) for r in later.collect()}
+
+
+def test_sessions_join_across_partitions_and_hours(spark):
+    t = lambda text: dt.datetime.fromisoformat(f"2024-05-01T{text}")
+    parts = spark.createDataFrame([
+        ("a", t("09:59:50"), t("10:00:05"), 3), ("a", t("10:00:04"), t("10:00:20"), 2),  # over the full hour
+        ("a", t("10:00:20"), t("10:00:30"), 1),  # starts where the last one ended
+        ("a", t("12:00:00"), t("14:30:00"), 9), ("a", t("12:00:00"), t("12:00:10"), 1), ("a", t("14:00:00"), t("14:00:10"), 1),
+        ("b", t("10:00:00"), t("10:00:10"), 1)], "topic string, session_start timestamp, session_end timestamp, n_records long")
+    got = merge_sessions(parts)
+    assert {(r.topic, r.session_start, r.session_end, r.n_records) for r in got.collect()} == {
+        ("a", t("09:59:50"), t("10:00:20"), 5), ("a", t("10:00:20"), t("10:00:30"), 1),
+        ("a", t("12:00:00"), t("14:30:00"), 11), ("b", t("10:00:00"), t("10:00:10"), 1)}
+
+
 @pytest.mark.parametrize("folder_name", ["odd", "sf001"])
 def test_event_time_jobs(spark, request, folder_name):
     folder = request.getfixturevalue(folder_name)
@@ -82,8 +108,6 @@ def test_event_time_jobs(spark, request, folder_name):
 
 
 def test_archive_rewrites_only_the_days_it_is_given(spark, sf0001, tmp_path):
-    from pyspark.sql import functions as F
-
     from streamload.functions.time import utc_date
     from streamload.operators import log
 
