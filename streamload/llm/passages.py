@@ -46,11 +46,11 @@ def chunk_ends(words: list[bytes], reach: int = REACH) -> np.ndarray:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(row, digest, start, size in words) of every chunk."""
+    """(row, id, digest, start, size in words) of every chunk."""
     digest = xxhash.xxh3_64_intdigest
     for batch in batches:
         rows, digests, starts, sizes = [], [], [], []
-        for row, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary()).to_pylist()):
+        for row, text in enumerate(batch.column(2).cast(pa.large_binary()).to_pylist()):
             words = (text or b"").split()
             if not words:
                 continue
@@ -63,10 +63,11 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts.append(first)
             sizes.append(ends - first)
         if rows:
+            index = pa.array(np.concatenate(rows))
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate(rows)), pa.array(np.array(digests, np.uint64).view(np.int64)),
+                batch.column(0).take(index), batch.column(1).take(index), pa.array(np.array(digests, np.uint64).view(np.int64)),
                 pa.array(np.concatenate(starts).astype(np.int32)), pa.array(np.concatenate(sizes).astype(np.int32))],
-                ["row", "digest", "start", "size"])
+                ["row", "id", "digest", "start", "size"])
 
 
 def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", least: int = 24) -> DataFrame:
@@ -85,8 +86,10 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", l
     """
     spark = docs.sparkSession
     stored = run_folder(spark, "chunks")
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"), F.col(id).alias("id"))
-    texts.select("row", "text").mapInArrow(_chunks, "row bigint, digest bigint, start int, size int").write.option(
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id).alias("id"), F.col(text).alias("text"))
+    kind = texts.schema["id"].dataType.simpleString()
+    # Ids are stored with the row numbers: a second reading of the documents may number them differently.
+    texts.mapInArrow(_chunks, f"row bigint, id {kind}, digest bigint, start int, size int").write.option(
         "compression", "zstd").parquet(stored)
     chunks = spark.read.parquet(stored)
     places = F.struct("row", "start")
@@ -98,8 +101,8 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", l
     passages = (joined.withColumn("run", F.sum(F.col("gap").cast("int")).over(order)).groupBy("row", "run")
                 .agg(F.min("start").alias("start"), F.sum("size").alias("words"), F.max("copies").alias("copies"),
                      F.every("first").alias("first")).where(F.col("words") >= least))
-    return passages.join(texts.select("row", "id"), "row").select(
-        F.col("id").alias(id), "start", "words", "copies", "first")
+    return passages.join(chunks.where("start = 0").select("row", "id"), "row").select(
+        F.col("id").alias(id), passages["start"], "words", "copies", "first")
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

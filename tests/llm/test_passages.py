@@ -27,3 +27,17 @@ def test_whole_copies(spark):
     got = repeated_passages(spark.createDataFrame([(1, text), (2, text), (2, text)], "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.start, r.words, r.copies) for r in got) == [(1, 0, 80, 3), (2, 0, 80, 3), (2, 0, 80, 3)]
     assert sum(r.first for r in got) == 1
+
+
+def test_ids_stay_with_their_texts_when_the_input_is_split_anew(spark, tmp_path):
+    texts = [" ".join("t%d_%d" % (i % 300, k) for k in range(60)) for i in range(400)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4).write.parquet(str(tmp_path / "docs"))
+    found = repeated_passages(spark.read.parquet(str(tmp_path / "docs")))
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "5000")
+        got = sorted(r.doc_id for r in found.collect())
+    finally:
+        spark.conf.set(setting, before)
+    assert got == [*range(100), *range(300, 400)]
