@@ -106,6 +106,8 @@ def _records(payloads: bool):
                     file, held, at, body, need = name, bytearray(), 0, 0, 0
                 held += part + gap
                 while len(held) > need:
+                    if held == gap:  # the file is over: its last payload ends in a line end, which came as a part of its own
+                        break
                     if not body:  # a header is complete
                         body = held.index(gap) + 4
                         need = body + int(held[:body - 4].rpartition(b"Content-Length: ")[2]) + 3

@@ -28,6 +28,13 @@ def test_round_trip(spark, tmp_path):
     assert keys == sorted(keys) and len(keys) == len(PAGES)
 
 
+def test_files_that_end_in_line_ends(spark, tmp_path):
+    for n in range(6):
+        folder, html = str(tmp_path / f"ends{n}"), "<p>a</p>" + "\r\n" * n
+        write_archive(spark.createDataFrame([(1, "u", html)], "page_id long, url string, html string").coalesce(1), folder)
+        assert [bytes(r.payload) for r in read_archive(spark, folder, payloads=True).collect()] == [html.encode()]
+
+
 def test_no_pages(spark, tmp_path):
     write_archive(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"))
     assert capture_index(read_archive(spark, str(tmp_path / "none"))).count() == 0
