@@ -15,11 +15,14 @@ from streamload.sources.tables import read_table
 # Hosts and sections with a decision of their own: (rule, verdict). A rule fits its host and all subdomains.
 SITES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 # What unwanted sites call themselves: (rule, verdict, words it needs, pattern on host and path).
+# A rule has a line for each spelling, since every URL that a pattern fits must hold all of its words.
 PATTERNS = [
-    ("cheap pills", "block", ["cheap", "pills"], r"^[^/]*\bcheap-?pills\b"),
+    ("cheap pills", "block", ["cheap", "pills"], r"^[^/]*\bcheap-pills\b"),
+    ("cheap pills", "block", ["cheappills"], r"^[^/]*\bcheappills\b"),
     ("casino", "block", ["casino"], r"^[^/]*\bcasino\b"),
     ("spam", "block", ["spam"], r"^[^/]*\bspam\b"),
-    ("ad server", "block", ["ads"], r"^[^/]*\bads?-(track|serve|click)"),
+    ("ad server", "block", ["ads"], r"^[^/]*\bads-(track|serve|click)"),
+    ("ad server", "block", ["ad"], r"^[^/]*\bad-(track|serve|click)"),
 ]
 
 
@@ -60,7 +63,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFra
     """Judge every distinct URL: ``url``, ``host``, ``path``, ``rule``, ``site`` and ``verdict``.
 
     ``rules`` has ``rule``, ``verdict``, ``words`` (all of which a fitting
-    host and path hold), ``pattern``, ``rank`` and ``site``.  Of the rules that
+    host and path hold), ``pattern``, ``rank`` and ``site``; a rule may have
+    several rows with different patterns.  Of the rules that
     fit, the highest rank wins, then the longest rule, then the first in the
     alphabet.  ``rule`` is NULL and the verdict ``allow`` where none fits, which includes a
     NULL URL.  An empty table gives no rows; so many pages with one URL count once.
@@ -69,12 +73,12 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFra
     urls = pages.select(F.col(url).alias("url"), host.alias("host"), path.alias("path")).distinct()
     at = F.concat("host", "path")
     listed = urls.select("url", at.alias("at"), F.explode(words(at)).alias("word"))
-    needed = rules.select("rule", F.explode("words").alias("word"))
+    needed = rules.select("rule", "pattern", F.explode("words").alias("word"))
     # How often the rules' own words occur: one row per word, however large the corpus.
     common = listed.join(F.broadcast(needed.select("word").distinct()), "word").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    rarest = (needed.join(common, "word", "left").groupBy("rule")
+    rarest = (needed.join(common, "word", "left").groupBy("rule", "pattern")
               .agg(F.min_by("word", F.struct(F.coalesce("n", F.lit(0)), "word")).alias("word")))
-    candidates = listed.join(rules.join(rarest, "rule"), "word").where(F.expr("at RLIKE pattern"))
+    candidates = listed.join(rules.join(rarest, ["rule", "pattern"]), "word").where(F.expr("at RLIKE pattern"))
     best = candidates.groupBy("url").agg(F.min_by(
         F.struct("rule", "verdict", "site"), F.struct(-F.col("rank"), -F.length("rule"), "rule")).alias("best"))
     return urls.join(best, "url", "left").select(
