@@ -14,16 +14,39 @@ from streamload.sources.tables import read_table
 
 # Hosts and sections with a decision of their own: (rule, verdict). A rule fits its host and all subdomains.
 SITES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
-# What unwanted sites call themselves: (rule, verdict, words it needs, pattern on host and path).
-# A rule has a line for each spelling, since every URL that a pattern fits must hold all of its words.
-PATTERNS = [
-    ("cheap pills", "block", ["cheap", "pills"], r"^[^/]*\bcheap-pills\b"),
-    ("cheap pills", "block", ["cheappills"], r"^[^/]*\bcheappills\b"),
-    ("casino", "block", ["casino"], r"^[^/]*\bcasino\b"),
-    ("spam", "block", ["spam"], r"^[^/]*\bspam\b"),
-    ("ad server", "block", ["ads"], r"^[^/]*\bads-(track|serve|click)"),
-    ("ad server", "block", ["ad"], r"^[^/]*\bad-(track|serve|click)"),
-]
+# What unwanted sites call themselves, by category. A hyphen may be left out: free-bets also stands for freebets.
+UNWANTED = {
+    "gambling": """casino casinos casino-bonus casino-online online-casino online-casinos best-casino best-casinos live-casino bet bets
+        betting bet-online online-bets online-betting free-bet free-bets sport-bets sports-bet sports-bets sports-betting betting-odds
+        betting-tips bookie bookies bookmaker bookmakers sportsbook sportsbooks gamble gambling online-gambling poker online-poker
+        video-poker roulette blackjack baccarat jackpot jackpots slots online-slots free-slots slot-machine slot-machines free-spins""",
+    "adult": """porn porno pornography free-porn porn-tube porn-videos porn-hd xxx xxx-videos sex-cam sex-cams sex-chat sex-tube
+        sex-videos sex-shop live-sex free-sex nude nudes nudity hentai erotic erotica escort-girls escort-service milf milfs camgirl
+        camgirls cam-girls live-cams hookup hookups striptease""",
+    "pharmacy": """viagra cialis levitra tramadol xanax cheap-pills cheap-pill cheap-meds cheap-drugs cheap-viagra cheap-cialis
+        cheap-pharmacy buy-pills buy-meds buy-viagra buy-cialis buy-xanax buy-tramadol discount-pills discount-meds online-pills
+        pills-online meds-online diet-pills no-prescription without-prescription""",
+    "spam": """spam link-farm link-farms seo-links buy-links buy-backlinks buy-followers buy-likes get-rich get-rich-quick
+        make-money-fast easy-money fast-cash payday-loan payday-loans replica-watches replica-bags free-iphone free-gift-cards
+        warez keygen keygens cracked-software""",
+    "ads": """adserver adservers adserving adservice adtrack adtracker adtracking adclick adclicks popunder popunders banner-ads
+        pop-ads click-ads track-ads""",
+}
+
+
+def named(rule: str, name: str, then: str = "(?![a-z0-9])") -> tuple[str, str, list[str], str]:
+    """Block hosts with the words of ``name``, joined by hyphens, wherever ``then`` fits what follows."""
+    return rule, "block", name.split("-"), rf"^[^/]*(?<![a-z0-9]){name}{then}"
+
+
+# (rule, verdict, words it needs, pattern on host and path). A rule has a line for each spelling, since every URL
+# that a pattern fits must hold all of its words.
+PATTERNS = [named(rule, spelling) for rule, names in UNWANTED.items() for name in names.split()
+            for spelling in sorted({name, name.replace("-", "")})]
+PATTERNS += [named("ads", name, "-(track|serv|click|deliver|network|exchange)") for name in ("ad", "ads")]
+# Words that also name schooling, health and care.
+PATTERNS += [named("adult", name, "(?![a-z0-9]|-(and|care|children|day|ed|education|health|learn|literacy|nursing|offen|school|"
+                   "services|social|therapy|training))") for name in ("adult", "sex")]
 
 
 def address(url: str) -> tuple[Column, Column]:
