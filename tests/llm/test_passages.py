@@ -1,6 +1,6 @@
 import random
 
-from streamload.llm.passages import repeated_passages
+from streamload.llm.passages import _pieces, repeated_passages
 
 
 def test_finds_planted_passages_and_leaves_clean_texts_alone(spark):
@@ -41,3 +41,34 @@ def test_ids_stay_with_their_texts_when_the_input_is_split_anew(spark, tmp_path)
     finally:
         spark.conf.set(setting, before)
     assert got == [*range(100), *range(300, 400)]
+
+
+def test_finds_text_that_repeats_every_few_words(spark):
+    rng = random.Random(5)
+
+    def fresh(n):
+        return " ".join("w%d" % rng.randrange(100_000) for _ in range(n))
+    runs = ["ha " * 60, "tick tock " * 150, "one two three " * 20, "a a a a b c " * 10]
+    rows = [(10 * i + k, f"{fresh(50)} {run} {fresh(50 + k)}") for i, run in enumerate(runs) for k in range(2)]
+    rows.append((99, fresh(40) + " alone" * 300 + " " + fresh(40)))
+    got = {r.doc_id: r for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert set(got) == {i for i, _ in rows} - {99}
+    for i, run in enumerate(runs):
+        for k in range(2):
+            r, n = got[10 * i + k], len(run.split())
+            assert 50 <= r.start and r.start + r.words <= 50 + n and r.words >= n - 20
+
+
+def test_no_shared_passage_of_51_words_is_missed():
+    rng = random.Random(7)
+
+    def fresh(n):
+        return [b"%d" % rng.randrange(100_000) for _ in range(n)]
+
+    def pieces(words):
+        return {(seed, *words[a:a + n]): (a, a + n) for a, n, seed in zip(*(x.tolist() for x in _pieces(words, 24)))}
+    for _ in range(5000):
+        shared = fresh(51)
+        one, two = pieces(fresh(60) + shared + fresh(60)), pieces(fresh(45) + shared + fresh(70))
+        found = [one[p] for p in one.keys() & two.keys() if one[p][0] >= 60 and one[p][1] <= 111]
+        assert found and max(b for _, b in found) - min(a for a, _ in found) >= 24
