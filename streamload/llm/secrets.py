@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamload.llm.frames import materialize, whole_text
+from streamload.llm.spans import placed, with_value
 from streamload.sources.tables import read_table
 
 # Kind, pattern, and the pattern group that must have so many characters.
@@ -25,25 +26,12 @@ KINDS = [ASSIGNED, ACCESS, HEX]
 # Strings tested for randomness, of at least 20 characters: shorter ones say too little.
 UNBROKEN = ("random", r"[A-Za-z0-9+/_=-]{20,}", 0, 20)
 
-_SPANS = "array<struct<start:int,kind:int,end:int,text:string>>"
-
 
 def spans(text: Column, form: tuple[str, str, int, int], kind: int) -> Column:
     """Where the pattern matches, leftmost first and without overlaps, in characters; short matches left out."""
     _, pattern, group, least = form
-    found = F.regexp_extract_all(text, F.lit(pattern), 0)
-    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
-    sized = F.regexp_extract_all(text, F.lit(pattern), group) if group else found
-
-    def step(done: Column, x: Column) -> Column:
-        start = done["at"] + F.length(x["gap"])
-        end = start + F.length(x["found"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["found"].alias("text"))
-        return F.struct(end.alias("at"), F.when(F.length(x["sized"]) >= least, F.concat(done["spans"], F.array(span)))
-                        .otherwise(done["spans"]).alias("spans"))
-    parts = F.arrays_zip(gaps.alias("gap"), found.alias("found"), sized.alias("sized"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step, lambda done: done["spans"])).otherwise(F.array().cast(_SPANS))
+    long = F.filter(placed(text, pattern, group), lambda s: F.length(s["part"]) >= least)
+    return F.transform(long, lambda s: F.struct(s["start"].alias("start"), F.lit(kind).alias("kind"), s["end"].alias("end"), s["text"].alias("text")))
 
 
 def alphabet(text: Column) -> Column:
@@ -60,11 +48,6 @@ def _tail(z: Column) -> Column:
     return F.greatest(F.lit(1e-30), 1 / (1 + F.exp(F.least(F.lit(60.0), 1.5976 * z + 0.07056 * z * z * z))))
 
 
-def _with(value: Column, use) -> Column:
-    """``use(value)``, with the value computed once."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
 def randomness(text: Column) -> Column:
     """How often a truly random string of the same encoding would look as irregular as this one (0 to 1).
 
@@ -95,8 +78,8 @@ def randomness(text: Column) -> Column:
             level = s["sum"] * s["sum"] / n
             serial = (s["products"] - level) / F.greatest(s["squares"] - level, F.lit(1e-9)) * F.sqrt(n)
             return F.least(F.lit(1.0), 3 * F.least(_tail(uneven), 2 * _tail(F.abs(runs)), 2 * _tail(F.abs(serial))))
-        return _with(F.aggregate(values, start, walk), order)
-    return _with(F.struct(F.regexp_replace(text, "=+$", "").alias("body"), alphabet(text).alias("letters")), tests)
+        return with_value(F.aggregate(values, start, walk), order)
+    return with_value(F.struct(F.regexp_replace(text, "=+$", "").alias("body"), alphabet(text).alias("letters")), tests)
 
 
 def _characters(text: Column) -> Column:
