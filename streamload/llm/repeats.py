@@ -207,14 +207,14 @@ def find_runs(docs: DataFrame, id: str = "doc_id", text: str = "text", tasks: in
     equal, which holds its smallest period twice or more and cannot be made longer.
     ``collapsed`` is the text with each run cut to its first period, words
     joined by one space.  NULL counts as empty, and a text without runs has an
-    empty array; rows with equal texts are solved alike, and repeated or NULL
-    ids do not matter.
+    empty array; repeated rows and NULL ids do not matter.
 
-    Only ranges of words travel, by a digest of the text.  For corpora of very
-    long texts, ``tasks`` deals the tiles out over so many tasks first.
+    Only ranges of words travel, by a digest of id and text, so that copies of
+    one text are spread like others.  For corpora of very long texts, ``tasks``
+    deals the tiles out over so many tasks first.
     """
     body = docs.select(F.col(id).alias("id"), whole_text(text).alias("text"))
-    digest = F.unhex(F.md5(F.col("text").cast("binary")))
+    digest = F.unhex(F.md5(F.concat_ws(" ", F.col("id").cast("string"), "text").cast("binary")))
     tiles = body.select(digest.alias("key"), "text").mapInArrow(_tiles, "text binary, low int, high int, start int, words array<int>")
     if tasks:
         tiles = tiles.repartition(tasks, "text", "high", "start")
