@@ -109,25 +109,52 @@ def parse_json(text: Column, schema: T.StructType) -> Column:
         "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
 
 
-def is_one_json_value(text: Column) -> Column:
-    """True when the text is exactly one JSON value, with nothing after it.
+def is_strict_json(text: Column) -> Column:
+    """True when the text begins with JSON in which names and texts stand in double quotes and hold no raw control characters."""
+    schema = T.StructType([T.StructField("unused", T.StringType()), T.StructField(CORRUPT, T.StringType())])
+    inside = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    return F.from_json(inside, schema, {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})[CORRUPT].isNull()
+
+
+def has_one_value(text: Column) -> Column:
+    """True when the text is one value and nothing after it, by a parser that is lenient about quotes.
 
-    As the only element of an array the value must end where the text does.
-    That test lets names and texts in single quotes pass, so a text holding an
-    apostrophe must also parse strictly.
+    As the only element of an array the value must end where the text does.  A
+    closing bracket in the text could end that array early, so the text must
+    also leave room for a second element.
     """
-    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
-    return alone & (~F.contains(text, F.lit("'")) | F.try_parse_json(text).isNotNull())
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(alone & followed, F.lit(False))
+
+
+def is_one_json_value(text: Column) -> Column:
+    """True when the text is exactly one JSON value, with nothing after it."""
+    return has_one_value(text) & (~text.rlike("['\\x00-\\x1F]") | is_strict_json(text))
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when the text is one JSON object.
 
-    The parser stops at the end of the first value, so the text is scanned once
-    more for anything after it.
+    The parser stops at the end of the first value, so the text is scanned
+    again for anything after it.  Text that the parser flagged, perhaps only for
+    the type of a leaf, is also parsed without types.
+    """
+    flagged = F.startswith(F.get_json_object(text, "$"), F.lit("{")) & is_strict_json(text)
+    typed = F.when(parsed[CORRUPT].isNotNull(), flagged).otherwise(F.lit(True))
+    return parsed.isNotNull() & F.coalesce(typed & has_one_value(text), F.lit(False))
+
+
+def array_elements(text: Column, name: str, element: T.DataType) -> Column:
+    """The objects of the top-level array ``name``, each typed by itself; other elements are NULL.
+
+    For texts whose array the parser gave up because an element is no object.
     """
-    return parsed.isNotNull() & F.coalesce(
-        (parsed[CORRUPT].isNull() | F.startswith(F.get_json_object(text, "$"), F.lit("{"))) & is_one_json_value(text), F.lit(False))
+    raw = F.from_json(text, T.StructType([T.StructField(name, T.ArrayType(T.StringType()))]), {"allowSingleQuotes": "false"})[name]
+    # An element that is a text could look like an object; at the start of the array, where it matters, the array's own text tells.
+    starts = F.startswith(F.get_json_object(text, f"$.{name}"), F.lit("[{"))
+    return F.transform(raw, lambda e, i: F.when(
+        F.startswith(e, F.lit("{")) & ((i > 0) | starts), F.from_json(e, element, {"allowSingleQuotes": "false"})))
 
 
 def leaf_mistyped(text: Column, parsed: Column, json_path: str, typed: Column) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamload.functions.json import (
-    field, first_element, is_json_object, leaf_mistyped, parse_json, prune_schema,
+    CORRUPT, array_elements, field, first_element, is_json_object, leaf_mistyped, parse_json, prune_schema,
 )
 from streamload.functions.text import ANY_CASE_UUID, email_domain, utf8_text
 from streamload.functions.time import parse_instant
@@ -68,11 +68,18 @@ def payload_schema(schema: T.StructType, contract: Sequence[ColumnSpec], extra_p
 
 
 def with_parsed(records: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add ``_text`` (decoded value), ``_doc`` (typed struct) and ``_r0`` (first profile)."""
-    text = utf8_text(F.col("value"))
-    return (records.withColumn("_text", text)
+    """Add ``_text`` (decoded value), ``_doc`` (typed struct) and ``_r0`` (first profile).
+
+    One odd element makes the parser give up the whole array of profiles, so
+    records flagged without profiles have each element typed by itself.
+    """
+    doc = F.col("_doc")
+    given_up = doc[CORRUPT].isNotNull() & doc[ROOT].isNull()
+    repaired = doc.withField(ROOT, array_elements(F.col("_text"), ROOT, schema[ROOT].dataType.elementType))
+    return (records.withColumn("_text", utf8_text(F.col("value")))
             .withColumn("_doc", parse_json(F.col("_text"), schema))
-            .withColumn("_r0", first_element(F.col("_doc").getField(ROOT))))
+            .withColumn("_doc", F.when(given_up, repaired).otherwise(doc))
+            .withColumn("_r0", first_element(doc[ROOT])))
 
 
 def typed_leaf(base: Column, spec: ColumnSpec) -> Column:

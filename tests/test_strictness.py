@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from streamload.functions.json import is_json_object, is_one_json_value, parse_json, schema_from_document
 from streamload.functions.text import ANY_CASE_UUID, CANONICAL_UUID
 from streamload.operators.inspect import drift_paths
+from streamload.operators.payloads import classify, flatten_first, project_nested
 from streamload.plans import loading, payloads, streams
 from streamload.plans.inputs import Inputs
+from tests import payload_model
 
 # Payloads made up for the test, several of them damaged on purpose.
-OBJECTS = ['{"a": 1}', ' {"a": "it\'s"} ', '{"a": "x"}', '{"a": 1, "a": 2}', "{}", '{"b": [1, {"c": "]"}]}']
-OTHERS = ["{'a': 1}", '{"a": 1} junk', '{"a": 1}{"a": 2}', '{"a": 1}}', '[{"a": 1}]', "", " ", "null", "7", '"x"', '{"a": ']
+OBJECTS = ['{"a": 1}', ' {"a": "it\'s"} ', '{"a": "x"}', '{"a": 1, "a": 2}', "{}", '{"b": [1, {"c": "]"}]}',
+           '{"a": "it\'s", "a": 2}', '{\n\t"a": 1\n}']
+OTHERS = ["{'a': 1}", '{"a": 1} junk', '{"a": 1}{"a": 2}', '{"a": 1}}', '[{"a": 1}]', "", " ", "null", "7", '"x"', '{"a": ', '{"a": 1}]', '{"a": 1}] junk {{{',
+          '{"a": 1}, {"a": 2}]', '{"a": 1}],[{"a": 2}', '{"a": \'x\'}', '{"a": "x\ny"}']
 
 
 def test_only_one_whole_object_is_accepted(spark):
@@ -26,6 +30,24 @@ def test_only_one_whole_object_is_accepted(spark):
     assert values == {*OBJECTS, '[{"a": 1}]', "null", "7", '"x"'}
 
 
+# Arrays of profiles with elements that are none, made up for the test.
+MIXED = ['[{"gender":"m","dob":{"age":2}},7]', '[7,{"gender":"m"}]', '["{\\"gender\\":\\"m\\"}",{"gender":"f"}]', '[{"gender":"m"},null,[1]]',
+         '[{"gender":"m","dob":{"age":"2"}},"x"]', '[null,7]', '"[{}]"', '[[{"gender":"m"}]]', '[{"gender":"it\\u0027s"}, true]']
+
+
+def test_first_profile_is_judged_by_itself(spark, sf0001):
+    inp = Inputs(spark, sf0001)
+    bodies = [f'{{"results":{m}}}'.encode() for m in MIXED]
+    df = spark.createDataFrame([(b, "t", 0, i, None) for i, b in enumerate(bodies)],
+                               "value binary, topic string, partition int, offset long, timestamp timestamp")
+    statuses = {r.offset: r.status for r in classify(df, inp.schema, inp.contract).collect()}
+    assert [statuses[i] for i in range(len(MIXED))] == [payload_model.classify(b)[0] for b in bodies]
+    rows = {r.offset: r.gender for r in flatten_first(df, inp.schema, inp.contract).collect()}
+    assert [rows[i] for i in range(len(MIXED))] == [payload_model.flatten_first(b)["gender"] for b in bodies]
+    leaves = {r.offset: r.leaves for r in project_nested(df, inp.schema, "gender").collect()}
+    assert leaves[0] == ["m", None] and leaves[1] == [None, "m"] and leaves[3] == ["m", None, None] and 6 not in leaves
+
+
 def test_uuid_patterns_end_with_the_text(spark):
     uuid = "00000000-0000-4000-8000-000000000001"
     df = spark.createDataFrame([(uuid,), (uuid + "\n",)], "u string")
