@@ -40,10 +40,12 @@ def test_retry_writes_every_row_once(spark, tmp_path, failures):
 
 
 def test_exhausted_batch_goes_to_fallback(spark, tmp_path):
-    saved = []
-    outcome = write_with_retry(_rows(spark), Flaky(str(tmp_path / "out"), 5), attempts=3, wait_seconds=5,
-                               fallback=lambda df: saved.append(df.count()), sleep=lambda s: None)
+    saved, path = [], str(tmp_path / "out")
+    outcome = write_with_retry(_rows(spark), Flaky(path, 5), attempts=3, wait_seconds=5,
+                               fallback=lambda df: saved.append(df.count()), sleep=lambda s: None,
+                               clear=lambda df: df.write.mode("overwrite").parquet(path))
     assert not outcome.written and outcome.attempts == 3 and saved == [50]
+    assert spark.read.parquet(path).count() == 0
 
 
 def test_failing_fallback_stops_loudly(spark, tmp_path):
@@ -53,6 +55,8 @@ def test_failing_fallback_stops_loudly(spark, tmp_path):
         write_with_retry(_rows(spark), Flaky(str(tmp_path / "o"), 5), fallback=broken, sleep=lambda s: None)
     with pytest.raises(BatchWriteFailed):
         write_with_retry(_rows(spark), Flaky(str(tmp_path / "p"), 5), fallback=None, sleep=lambda s: None)
+    with pytest.raises(BatchWriteFailed, match="cleared"):
+        write_with_retry(_rows(spark), Flaky(str(tmp_path / "q"), 5), fallback=lambda df: None, clear=broken, sleep=lambda s: None)
 
 
 def test_rewriting_a_batch_replaces_it(spark, tmp_path):

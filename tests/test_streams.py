@@ -107,6 +107,16 @@ def test_event_time_jobs(spark, request, folder_name):
     assert_same_rows(rows_of_spark(got, got.columns), exp, "dedupe_redelivery")
 
 
+@pytest.mark.parametrize("job", [streams.dedupe_redelivery, streams.producer_run_sessions])
+def test_micro_batches_do_not_change_the_result(spark, sf0001, tmp_path, job):
+    """Records behind the watermark of earlier batches still count."""
+    records = Inputs(spark, sf0001).table("profile_records")
+    records.repartitionByRange(4, F.desc("timestamp")).write.parquet(str(tmp_path / "profile_records.parquet"))
+    cut = job(spark, str(tmp_path), delay="1 minute", options={"maxFilesPerTrigger": "1"})
+    whole = job(spark, sf0001)
+    assert_same_rows(rows_of_spark(cut, cut.columns), rows_of_spark(whole, whole.columns), job.__name__)
+
+
 def test_archive_rewrites_only_the_days_it_is_given(spark, sf0001, tmp_path):
     from streamload.functions.time import utc_date
     from streamload.operators import log
