@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamload.operators import api
+from streamload.operators import api, delivery
 from streamload.plans.inputs import Inputs
 from streamload.sinks.topic import header, publish, read_topic_folder
 from streamload.workspace import run_folder
@@ -48,6 +48,18 @@ def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     return _published(spark, folder).select("request_id", "topic", "key", "value", "partition", "offset")
 
 
+def publish_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day, how long API responses took to reach the topic."""
+    inp = Inputs(spark, folder)
+    return delivery.publish_latency(inp.fetches, inp.table("traced_records"))
+
+
+def publish_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests whose responses were lost, published twice or should not have been published."""
+    inp = Inputs(spark, folder)
+    return delivery.publish_mismatches(inp.fetches, inp.table("traced_records"))
+
+
 # Reference SQL (DuckDB dialect) over the stored tables, used to test the jobs above.
 API_FETCH_OUTCOMES_SQL = """
 WITH f AS (SELECT DISTINCT ON (request_id) * FROM api_fetches)
@@ -75,3 +87,23 @@ SELECT request_id, run_id, try_number, http_status,
             ELSE 'not_json' END AS reason
 FROM f WHERE http_status IS NULL OR http_status <> 200 OR body IS NULL OR NOT coalesce(json_valid(body), false)
 """
+
+
+PUBLISH_LATENCY_SQL = """
+WITH f AS (SELECT DISTINCT ON (request_id) * FROM api_fetches),
+     m AS (SELECT request_id, min("timestamp") AS sent FROM traced_records WHERE request_id IS NOT NULL GROUP BY 1),
+     l AS (SELECT CAST(timezone('UTC', requested_at) AS DATE) AS day,
+                  CAST(floor((epoch_us(sent) - epoch_us(requested_at) - elapsed_ms * 1000) / 1000.0) AS BIGINT) AS ms FROM f JOIN m USING (request_id)),
+     r AS (SELECT day, ms, count(*) OVER (PARTITION BY day ORDER BY ms) * 100 AS upto, count(*) OVER (PARTITION BY day) AS n FROM l)
+SELECT day, count(*) AS n_published, min(ms) FILTER (WHERE upto >= 50 * n) AS p50_ms, min(ms) FILTER (WHERE upto >= 95 * n) AS p95_ms,
+       min(ms) FILTER (WHERE upto >= 99 * n) AS p99_ms, max(ms) AS max_ms
+FROM r GROUP BY day
+"""
+
+PUBLISH_RECONCILIATION_SQL = """
+WITH f AS (SELECT DISTINCT ON (request_id) * FROM api_fetches),
+     m AS (SELECT request_id, count(DISTINCT (topic, "partition", "offset")) AS n FROM traced_records WHERE request_id IS NOT NULL GROUP BY 1),
+     e AS (SELECT request_id, requested_at, CAST(coalesce(http_status = 200 AND json_valid(body), false) AS INTEGER) AS expected FROM f)
+SELECT request_id, requested_at, coalesce(expected, 0) AS expected, coalesce(n, 0) AS n_messages
+FROM e FULL JOIN m USING (request_id) WHERE coalesce(expected, 0) <> coalesce(n, 0)
+"""

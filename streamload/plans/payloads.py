@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from streamload.functions.json import first_element
 from streamload.functions.time import utc_date
-from streamload.operators import inspect, payloads
+from streamload.operators import discovery, inspect, payloads, recovery
 from streamload.operators.records import distinct_messages
 from streamload.operators.redact import redact_records
 from streamload.plans.inputs import Inputs
 from streamload.sources.tables import load_all_schemas
-from streamload.workspace import run_folder
+from streamload.workspace import materialize, run_folder
 
 
 def project_nested_job(spark: SparkSession, folder: str, path: str = "location.city") -> DataFrame:
@@ -190,3 +190,26 @@ def registration_before_birth(spark: SparkSession, folder: str, as_of: str = "20
     """First profiles registered before their birth, or with a registration age that disagrees with the date."""
     inp = Inputs(spark, folder)
     return inspect.registration_issues(inp.records, inp.schema, as_of)
+
+
+def infer_payload_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field that payloads hold, with the narrowest type that fits all its values."""
+    return discovery.payload_fields(Inputs(spark, folder).records)
+
+
+def nationality_country_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """First profiles on both topics whose country is not the usual one of their nationality code."""
+    inp = Inputs(spark, folder)
+    columns = ["topic", "partition", "offset", "value"]
+    both = inp.records.select(*columns).unionByName(inp.table("traced_records").select(*columns))
+    return inspect.unusual_countries(both, inp.schema, inp.contract)
+
+
+def quarantine_reprocess(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Quarantined messages that load after all, appended to a users folder once; the others stay in quarantine."""
+    inp = Inputs(spark, folder)
+    out = path or run_folder(spark, "reprocessed")
+    aside = materialize(payloads.quarantined(inp.classified()))
+    users = recovery.append_new(recovery.recovered(aside, inp.schema, inp.contract), f"{out}/users")
+    aside.join(users, ["partition", "offset"], "left_anti").write.parquet(run_folder(spark, "quarantine-left"))
+    return users

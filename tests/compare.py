@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["profile_records", "api_fetches", "loaded_users", "stream_batches", "payload_schemas", "column_contract"]
+TABLES = ["profile_records", "api_fetches", "traced_records", "loaded_users", "stream_batches", "payload_schemas", "column_contract"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
