@@ -17,9 +17,10 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamload.llm.spans import gathered
 from streamload.sources.tables import read_table
 from streamload.workspace import run_folder
 
@@ -132,13 +133,22 @@ def _chunks(least: int):
     return run
 
 
+def _between(ranges: Column, size: Column) -> Column:
+    """What sorted ranges leave free of the numbers from 0 to ``size``."""
+    def step(at: Column, x: Column) -> tuple[Column, Column]:
+        return F.greatest(at, x["end"]), F.when(x["start"] > at, F.struct(at.alias("start"), x["start"].alias("end")))
+    return gathered(F.concat(ranges, F.array(F.struct(size.alias("start"), size.alias("end")))), "struct<start:int,end:int>", step)
+
+
 def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", least: int = 24) -> DataFrame:
     """Passages that occur more than once in the corpus, at every place where they do.
 
     One row per place: ``id``, ``start`` and ``words`` (counted in
-    blank-separated words), ``copies`` (how often its most frequent chunk
-    occurs) and ``first``, true where none of it occurred earlier, so that a
-    cleaner keeps one copy.  Earlier means a smaller id, then a smaller start.
+    blank-separated words), ``copies`` (how often the most frequent chunk of
+    the passage occurs) and ``first``, false for what occurred earlier.  A
+    passage that is new in part has a row for each part, so a cleaner that drops
+    all that is not ``first`` keeps every text once.  Earlier means a smaller
+    id, then a smaller start; NULL ids come before others.
 
     Chunks at the rim of a passage differ from copy to copy, so what is found
     of a passage is mostly up to about ten words shorter on either side than what
@@ -155,19 +165,25 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", l
     texts.mapInArrow(_chunks(least), f"row bigint, id {kind}, digest bigint, start int, size int").write.option(
         "compression", "zstd").parquet(stored)
     chunks = spark.read.parquet(stored)
-    places = F.struct("row", "start")
+    places = F.struct("id", "row", "start")
     repeated = chunks.groupBy("digest").agg(F.count(F.lit(1)).alias("copies"), F.min(places).alias("earliest")).where("copies > 1")
     found = chunks.join(repeated, "digest").select(
-        "row", "start", "size", "copies", (F.col("earliest") == places).alias("first"))
+        "row", "start", "size", "copies", F.col("earliest").eqNullSafe(places).alias("first"))
     order = Window.partitionBy("row").orderBy("start", "size")
     end = F.col("start") + F.col("size")
     reached = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
     joined = found.withColumn("gap", F.coalesce(F.col("start") > reached, F.lit(True)))
+    old = F.collect_list(F.when(~F.col("first"), F.struct("start", end.alias("end"))))
     passages = (joined.withColumn("run", F.sum(F.col("gap").cast("int")).over(order)).groupBy("row", "run")
-                .agg(F.min("start").alias("start"), (F.max(end) - F.min("start")).cast("bigint").alias("words"), F.max("copies").alias("copies"),
-                     F.every("first").alias("first")).where(F.col("words") >= least))
-    return passages.join(chunks.where("start = 0").select("row", "id").dropDuplicates(["row"]), "row").select(
-        F.col("id").alias(id), passages["start"], "words", "copies", "first")
+                .agg(F.min("start").alias("from"), (F.max(end) - F.min("start")).alias("size"), F.max("copies").alias("copies"), old.alias("old"))
+                .where(F.col("size") >= least))
+    inside = F.transform(F.array_sort("old"), lambda x: F.struct((x["start"] - F.col("from")).alias("start"), (x["end"] - F.col("from")).alias("end")))
+    split = passages.withColumn("new", _between(inside, F.col("size"))).withColumn("old", _between(F.col("new"), F.col("size")))
+    parts = split.select("row", "from", "copies", F.explode(F.concat(*[F.transform(c, lambda x: F.struct(
+        x["start"].alias("start"), x["end"].alias("end"), F.lit(c == "new").alias("first"))) for c in ("new", "old")])).alias("part"))
+    return parts.join(chunks.where("start = 0").select("row", "id").dropDuplicates(["row"]), "row").select(
+        F.col("id").alias(id), (F.col("from") + F.col("part.start")).alias("start"),
+        (F.col("part.end") - F.col("part.start")).cast("bigint").alias("words"), "copies", "part.first")
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

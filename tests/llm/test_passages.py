@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 from streamload.llm.passages import _pieces, repeated_passages
 
@@ -29,6 +30,26 @@ def test_whole_copies(spark):
     assert sum(r.first for r in got) == 1
 
 
+def test_dropping_what_is_not_first_keeps_every_text_once(spark):
+    """Passages that go on from one another, in rows that do not follow the ids."""
+    rng = random.Random(11)
+
+    def fresh(n):
+        return ["w%d" % rng.randrange(10**9) for _ in range(n)]
+    a, b, c, d = (fresh(80) for _ in range(4))
+    texts = {9: a + b, 1: b + c, 5: fresh(70) + b + c + d, 3: c + d, 7: d + a + fresh(20), None: fresh(30) + d}
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string").coalesce(1)
+    kept = {i: set(range(len(t))) for i, t in texts.items()}
+    for r in repeated_passages(df).collect():
+        if not r.first:
+            kept[r.doc_id] -= set(range(r.start, r.start + r.words))
+    left = Counter(texts[i][k] for i, at in kept.items() for k in at)
+    assert set(left) == {w for t in texts.values() for w in t}
+    for part in (a, b, c, d):  # chunks at the rim of a passage differ from copy to copy
+        assert all(left[w] == 1 for w in part[12:-12])
+    assert all(w in {texts[None][k] for k in kept[None]} for w in d) and all(w in {texts[1][k] for k in kept[1]} for w in b)
+
+
 def test_ids_stay_with_their_texts_when_the_input_is_split_anew(spark, tmp_path):
     texts = [" ".join("t%d_%d" % (i % 300, k) for k in range(60)) for i in range(400)]
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4).write.parquet(str(tmp_path / "docs"))
