@@ -10,6 +10,8 @@ the share of the item under tiles decides.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from itertools import groupby
 from zlib import crc32
 
 import numpy as np
@@ -113,30 +115,28 @@ def tiles(item: list, text: list, least: int) -> list[tuple[int, int, int]]:
     free_item, free_text = [True] * len(item), [t is not None for t in text]
     found, sought = [], max(least, min(len(item), len(text)))
     while True:
-        matches = _matches(item, text, free_item, free_text, sought)
-        for size, i, t in sorted(matches, key=lambda m: (-m[0], m[1], m[2])):
-            if all(free_item[i:i + size]) and all(free_text[t:t + size]):
-                found.append((i, t, size))
-                free_item[i:i + size] = [False] * size
-                free_text[t:t + size] = [False] * size
-        if _left(matches, free_item, free_text, sought):
-            continue  # a longer tile cut one short; what remains of it may still be long enough
+        # Longest first; what longer tiles leave of a match is put back in its new place.
+        matches = [(-size, i, t) for size, i, t in _matches(item, text, free_item, free_text, sought)]
+        heapify(matches)
+        while matches:
+            size, i, t = heappop(matches)
+            free = [free_item[i + k] and free_text[t + k] for k in range(-size)]
+            if all(free):
+                found.append((i, t, -size))
+                free_item[i:i - size] = [False] * -size
+                free_text[t:t - size] = [False] * -size
+                continue
+            at = 0
+            for is_free, run in groupby(free):
+                n = len(list(run))
+                if is_free and n >= sought:
+                    heappush(matches, (-n, i + at, t + at))
+                at += n
         if sought == least:
             return sorted(found)
         sought = max(least, sought // 2)
 
 
-def _left(matches, free_item, free_text, sought: int) -> bool:
-    """Whether a match still has ``sought`` unmarked words in a row on both sides."""
-    for size, i, t in matches:
-        run = 0
-        for k in range(size):
-            run = run + 1 if free_item[i + k] and free_text[t + k] else 0
-            if run >= sought:
-                return True
-    return False
-
-
 def _hashes(tokens: list, free: list[bool], size: int) -> Iterator[tuple[int, int]]:
     """(start, rolling hash) of every run of ``size`` unmarked words."""
     drop, value, run = pow(_RADIX, size, _PRIME), 0, 0

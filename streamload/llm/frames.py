@@ -23,6 +23,14 @@ def whole_text(text: str) -> Column:
     return F.coalesce(F.col(text), F.lit(""))
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """The name, lengthened until no column of ``docs`` has it in any case."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def without(docs: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is not among ``dropped``; rows with a NULL key stay.
 

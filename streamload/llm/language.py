@@ -166,18 +166,18 @@ def held_out(id: str) -> Column:
     return F.crc32(F.col(id).cast("string").cast("binary")) % 3 == 1
 
 
-def identified(docs: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """``docs`` with a struct ``language`` (lang, score, languages, shares), learned from its own labelled rows.
+def identified(docs: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang", into: str = "language") -> DataFrame:
+    """``docs`` with a struct ``into`` (lang, score, languages, shares), learned from its own labelled rows.
 
     Rows with a NULL text, id or language and held-out rows are not learned
     from.  ``lang`` is ``und`` with score 0 for a NULL text, one without any
     letter, or when there is nothing to learn from.  Ties go to the language
     first in the alphabet.  Existing columns keep their names and values,
-    except a column named ``language``, which is replaced.
+    except one named ``into``, which is replaced.
     """
     labelled = docs.select(F.col(id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("id").isNotNull() & ~held_out("id"))
-    return docs.withColumn("language", identify(train(labelled))(F.col(text)))
+    return docs.withColumn(into, identify(train(labelled))(F.col(text)))
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
