@@ -8,10 +8,11 @@ sequences.  ``run`` applies them all.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamload.llm.benchmark import leaked_items
 from streamload.llm.exact import exact_copies
-from streamload.llm.frames import without
+from streamload.llm.frames import free_name, without
 from streamload.llm.language import UNDETERMINED, identified
 from streamload.llm.packing import pack, read_vocabulary
 from streamload.llm.simhash import simhash_components
@@ -20,8 +21,9 @@ from streamload.workspace import run_folder
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: no text, or no letter in it."""
-    return identified(docs).where(f"language.lang != '{UNDETERMINED}'").select(*docs.columns)
+    """Drop documents in which no language can be told: NULL or empty text, or no letter in it."""
+    found = free_name(docs, "language")
+    return identified(docs, into=found).where(F.col(found)["lang"] != UNDETERMINED).select(*docs.columns)
 
 
 def one_of_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
