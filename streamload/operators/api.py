@@ -10,6 +10,7 @@ from streamload.functions.time import utc_date
 from streamload.sinks.topic import HEADERS
 
 PROFILE_TOPIC = "user-profiles"
+TRACED_TOPIC = "user-profiles-traced"
 
 
 def outcome(status) -> F.Column:

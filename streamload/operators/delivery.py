@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streamload.functions.json import is_one_json_value
 from streamload.functions.time import utc_date
+from streamload.operators.api import profile_records
 from streamload.operators.percentiles import exact_percentiles
 from streamload.operators.ranges import assign_ranges
 from streamload.operators.records import distinct_messages
@@ -34,6 +35,12 @@ def publish_mismatches(fetches: DataFrame, messages: DataFrame) -> DataFrame:
     return both.where("expected != n_messages")
 
 
+def lost_responses(fetches: DataFrame, sent: DataFrame) -> DataFrame:
+    """Topic records for the good responses whose ``request_id`` is not among ``sent``."""
+    known = sent.where(F.col("request_id").isNotNull()).select("request_id").distinct()
+    return profile_records(fetches).join(known, "request_id", "left_anti")
+
+
 def freshness(loaded: DataFrame, batches: DataFrame) -> DataFrame:
     """Per UTC day of commit, how many seconds after its own time a loaded message reached the table.
 

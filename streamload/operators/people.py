@@ -60,9 +60,9 @@ def age_bands(users: DataFrame, width: int = 10) -> DataFrame:
 def duplicate_candidates(users: DataFrame) -> DataFrame:
     """Pairs of rows (id_a < id_b) with equal names and birth date but different uuids.
 
-    Name-and-birth-date keys held by a single uuid cannot produce a pair, so
-    they are dropped before the self-join; only keys shared by two or more
-    uuids are joined.  The output itself is all qualifying pairs.
+    Distinct uuids of the same name and birth date are paired first, and the
+    rows of each are joined to the pairs, so a uuid with very many rows meets
+    only those of others.  The output itself is all qualifying pairs.
     """
     base = users.where(F.col("uuid").isNotNull() & F.col("name_first").isNotNull()
                        & F.col("name_last").isNotNull() & F.col("dob_date").isNotNull()).select(
@@ -70,13 +70,14 @@ def duplicate_candidates(users: DataFrame) -> DataFrame:
         F.lower(strip_space(F.col("name_last"))).alias("_l"), F.col("dob_date").alias("_d"),
         F.regexp_replace(fold(F.col("uuid")), "-", "").alias("_u"))
     key = ["_f", "_l", "_d"]
-    shared = (base.select(*key, "_u").distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("_nu"))
-              .where(F.col("_nu") > 1).drop("_nu"))
-    cand = base.join(shared, key, "left_semi")
-    a = cand.select(*key, F.col("id").alias("id_a"), F.col("uuid").alias("uuid_a"), F.col("_u").alias("_ua"))
-    b = cand.select(*key, F.col("id").alias("id_b"), F.col("uuid").alias("uuid_b"), F.col("_u").alias("_ub"))
-    pairs = a.join(b, key).where((F.col("id_a") < F.col("id_b")) & (F.col("_ua") != F.col("_ub")))
-    return pairs.select("id_a", "id_b", "uuid_a", "uuid_b")
+    people = base.select(*key, "_u").distinct()
+    pairs = people.withColumnRenamed("_u", "_u1").join(people.withColumnRenamed("_u", "_u2"), key).where("_u1 < _u2")
+
+    def rows(side: int) -> DataFrame:
+        return base.select(*key, F.col("_u").alias(f"_u{side}"), F.struct("id", "uuid").alias(f"_r{side}"))
+    both = pairs.join(rows(1), [*key, "_u1"]).join(rows(2), [*key, "_u2"]).where("_r1.id != _r2.id")
+    first, second = F.least("_r1", "_r2"), F.greatest("_r1", "_r2")
+    return both.select(first["id"].alias("id_a"), second["id"].alias("id_b"), first["uuid"].alias("uuid_a"), second["uuid"].alias("uuid_b"))
 
 
 def _link_keys(users: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from streamload.operators import api, delivery
 from streamload.plans.inputs import Inputs
 from streamload.sinks.topic import header, publish, read_topic_folder
-from streamload.workspace import run_folder
+from streamload.workspace import exists, run_folder
 
 
 def api_fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,6 +60,23 @@ def publish_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.publish_mismatches(inp.fetches, inp.table("traced_records"))
 
 
+def republish_lost_responses(spark: SparkSession, folder: str, topic_path: str | None = None) -> DataFrame:
+    """Publish the good responses that no message carries, and list what was published that way.
+
+    Each record carries its request id as a header.  Requests already under
+    ``topic_path`` are not published again, so the job may be run at any time,
+    also after a crash that left only some of its records there.
+    """
+    inp = Inputs(spark, folder)
+    path = topic_path or run_folder(spark, "republished")
+    request = header("request_id").cast("long").alias("request_id")
+    sent = inp.table("traced_records").select("request_id")
+    if exists(spark, path):
+        sent = sent.unionByName(read_topic_folder(spark, path).select(request))
+    publish(delivery.lost_responses(inp.fetches, sent), api.TRACED_TOPIC, path=path, fmt="parquet")
+    return read_topic_folder(spark, path).select(request, "topic", "key", "value")
+
+
 # Reference SQL (DuckDB dialect) over the stored tables, used to test the jobs above.
 API_FETCH_OUTCOMES_SQL = """
 WITH f AS (SELECT DISTINCT ON (request_id) * FROM api_fetches)
@@ -107,3 +124,9 @@ WITH f AS (SELECT DISTINCT ON (request_id) * FROM api_fetches),
 SELECT request_id, requested_at, coalesce(expected, 0) AS expected, coalesce(n, 0) AS n_messages
 FROM e FULL JOIN m USING (request_id) WHERE coalesce(expected, 0) <> coalesce(n, 0)
 """
+
+REPUBLISH_LOST_RESPONSES_SQL = """
+WITH f AS (SELECT DISTINCT ON (request_id) * FROM api_fetches)
+SELECT request_id, 'user-profiles-traced' AS topic, CAST(NULL AS BLOB) AS key, encode(body) AS value
+FROM f ANTI JOIN traced_records USING (request_id) WHERE http_status = 200 AND json_valid(body)
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamload.functions.json import first_element
@@ -81,8 +81,8 @@ def enforce_table_contract(spark: SparkSession, folder: str, check_uuid: bool =
     """
     inp = Inputs(spark, folder)
     rows = payloads.flatten_first(inp.records, inp.schema, inp.contract)
-    checked = rows.withColumn("violations", payloads.violations(inp.contract, check_uuid)).withColumn(
-        "passed", F.size("violations") == 0).persist()
+    checked = materialize(rows.withColumn("violations", payloads.violations(inp.contract, check_uuid)).withColumn(
+        "passed", F.size("violations") == 0))
     checked.where(~F.col("passed")).write.mode("errorifexists").parquet(rejects_path or run_folder(spark, "rejects"))
     return checked.select("partition", "offset", "passed", "violations")
 
@@ -98,16 +98,19 @@ def contract_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
     return inspect.length_violations(rows, inp.contract)
 
 
+def _outcomes(rows: DataFrame, *outcome: Column) -> DataFrame:
+    """Messages per day and outcome, with the day's ``total``: a window over as many rows as a day has outcomes."""
+    counts = rows.groupBy("day", *outcome).agg(F.count(F.lit(1)).alias("n_messages"))
+    return counts.withColumn("total", F.sum("n_messages").over(Window.partitionBy("day")))
+
+
 def quarantine_reason_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined messages per UTC day and reason, with their share of the day's non-NULL messages."""
     inp = Inputs(spark, folder)
     cl = inp.classified(raw_text=False).where(F.col("status") != payloads.NULL_VALUE).withColumn(
         "day", utc_date(F.col("timestamp")))
-    totals = cl.groupBy("day").agg(F.count(F.lit(1)).alias("_total"))
-    counts = (cl.where(F.col("status").isin(*payloads.QUARANTINE_REASONS))
-              .groupBy("day", F.col("status").alias("reason")).agg(F.count(F.lit(1)).alias("n_messages")))
-    return counts.join(totals, "day").select("day", "reason", "n_messages",
-                                             (F.col("n_messages") / F.col("_total")).cast("double").alias("share"))
+    counts = _outcomes(cl, F.col("status").alias("reason")).where(F.col("reason").isin(*payloads.QUARANTINE_REASONS))
+    return counts.select("day", "reason", "n_messages", (F.col("n_messages") / F.col("total")).cast("double").alias("share"))
 
 
 def schema_drift_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,14 +179,12 @@ def set_aside_daily(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     cl = inp.classified(raw_text=False).where(F.col("status") != payloads.NULL_VALUE).withColumn(
         "day", utc_date(F.col("timestamp")))
-    totals = cl.groupBy("day").agg(F.count(F.lit(1)).alias("_total"))
-    quarantined = cl.where(F.col("status").isin(*payloads.QUARANTINE_REASONS)).select(
-        "day", F.lit("quarantine").alias("kind"), F.col("status").alias("detail"))
-    rejected = cl.where(F.col("status") == payloads.REJECTED).select(
-        "day", F.lit("reject").alias("kind"), F.explode("violations").alias("detail"))
-    counts = quarantined.unionByName(rejected).groupBy("day", "kind", "detail").agg(F.count(F.lit(1)).alias("n_messages"))
-    return counts.join(totals, "day").select(
-        "day", "kind", "detail", "n_messages", (F.col("n_messages") / F.col("_total")).cast("double").alias("share"))
+    rejected = F.col("status") == payloads.REJECTED
+    details = F.when(rejected, F.col("violations")).when(F.col("status").isin(*payloads.QUARANTINE_REASONS), F.array("status"))
+    outcomes = _outcomes(cl, F.when(rejected, "reject").otherwise("quarantine").alias("kind"), details.alias("_details"))
+    counts = outcomes.select("day", "kind", F.explode("_details").alias("detail"), "n_messages", "total").groupBy(
+        "day", "kind", "detail", "total").agg(F.sum("n_messages").alias("n_messages"))
+    return counts.select("day", "kind", "detail", "n_messages", (F.col("n_messages") / F.col("total")).cast("double").alias("share"))
 
 
 def registration_before_birth(spark: SparkSession, folder: str, as_of: str = "2026-03-16") -> DataFrame:
