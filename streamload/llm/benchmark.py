@@ -16,7 +16,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamload.llm.frames import materialize
@@ -84,7 +84,7 @@ def _item_seeds(length: int, bits: int):
 
 
 def _passages(length: int, known: SeedFilter):
-    """Runs of words of a document in which every ``length`` words may come from an item."""
+    """The stretches of a document that runs of ``length`` words which may come from an item cover; no two share a word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, starts, texts, found = [], [], [], []
@@ -92,7 +92,7 @@ def _passages(length: int, known: SeedFilter):
                 tokens = words(text)
                 hashes = seeds(tokens, length)
                 at = known(hashes)
-                for part in np.split(at, np.flatnonzero(np.diff(at) > 1) + 1) if len(at) else []:
+                for part in np.split(at, np.flatnonzero(np.diff(at) >= length) + 1) if len(at) else []:
                     ids.append(i)
                     starts.append(int(part[0]))
                     texts.append(b" ".join(tokens[part[0]:part[-1] + length]).decode())
@@ -188,6 +188,32 @@ def _coverage(length: int):
     return cover
 
 
+def _shared_seeds(held: DataFrame, item_seeds: DataFrame, length: int, coverage: float) -> DataFrame:
+    """Documents and items with enough seeds in common: ``id``, ``item``, ``size`` and the ``starts`` of the passages.
+
+    Tiles that cover enough of an item hold a certain number of its seeds.  One
+    fewer may be left out, and every such document still has one of the rest.
+    Those that most passages hold are left out, and looked up only for the
+    pairs that the others give.
+    """
+    def enough(n: Column) -> Column:
+        return n * length >= F.col("size") * coverage
+    commonest = Window.partitionBy("item").orderBy(F.desc("passages"), "seed")
+    places = (item_seeds.groupBy("item", "size", "seed").agg(F.count(F.lit(1)).alias("n"))
+              .join(held.groupBy("seed").agg(F.count(F.lit(1)).alias("passages")), "seed")
+              .withColumn("upto", F.sum("n").over(commonest)).withColumn("common", ~enough(F.col("upto")))
+              .withColumn("left", F.coalesce(F.max(F.when(F.col("common"), F.col("upto"))).over(Window.partitionBy("item")), F.lit(0))))
+    places = materialize(places.select("item", "size", "seed", "n", "common", "left"))
+
+    def met(matches: DataFrame) -> DataFrame:
+        return matches.groupBy("id", "item", "size").agg(
+            F.sum("n").alias("n"), F.max("left").alias("left"), F.collect_set("start").alias("starts"))
+    pairs = materialize(met(held.join(places.where("NOT common"), "seed")).where(enough(F.col("n") + F.col("left"))))
+    more = met(pairs.select("id", "item").join(places.where("common"), "item").join(held, ["id", "seed"]))
+    return pairs.unionByName(more).groupBy("id", "item", "size").agg(
+        F.sum("n").alias("n"), F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts")).where(enough(F.col("n"))).drop("n")
+
+
 def leaked_items(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str = "text", item_id: str = "item_id",
                  item_text: str = "text", length: int = 5, coverage: float = 0.8, filter_bits: int = 24) -> DataFrame:
     """Benchmark items that documents contain, whole or in pieces of any order.
@@ -204,7 +230,8 @@ def leaked_items(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: st
     Documents are read once.  A filter of 2**filter_bits bits (2 MB by
     default), broadcast whatever the benchmark's size, lets through only
     passages that may come from an item; these are joined on their seeds, so a
-    passage quoted by very many documents costs a few rows in each.
+    passage quoted by very many documents costs a few rows in each.  Stock
+    phrases, which many items and documents share, are left out of that join.
     """
     spark = docs.sparkSession
     known = items.select(F.col(item_id).alias("item"), F.col(item_text).alias("text")).where(
@@ -218,10 +245,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: st
 
     passages = materialize(docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL").mapInArrow(
         _passages(length, flt), f"id {docs.schema[id].dataType.simpleString()}, start int, words string, seeds array<bigint>"))
-    shared = (passages.select("id", "start", F.explode("seeds").alias("seed")).join(item_seeds, "seed")
-              .groupBy("id", "item").agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("size"), F.collect_set("start").alias("starts"))
-              # Tiles that cover enough of the item hold at least this many of its seeds.
-              .where(F.col("n") * length >= F.col("size") * coverage))
+    shared = _shared_seeds(passages.select("id", "start", F.explode("seeds").alias("seed")), item_seeds, length, coverage)
     pairs = (shared.select("id", "item", "size", F.explode("starts").alias("start")).join(passages, ["id", "start"])
              .groupBy("id", "item", "size").agg(F.collect_set(F.struct("start", "words")).alias("passages")))
     texts = known.select(F.xxhash64("item", "text").alias("item"), F.col("item").alias("name"), F.col("text").alias("item_text"))
