@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from streamload.plans import streams
 from streamload.plans.inputs import Inputs
 from streamload.streaming.jobs import merge_sessions
+from streamload.streaming.load import UsersLoad
 from tests import payload_model as model
 from tests.compare import _norm, assert_same_rows, rows_of_spark
 
@@ -149,3 +150,21 @@ def test_redelivery_filter_keeps_records_without_value(spark, sf0001, tmp_path):
     got = streams.collect_batches(drop_redeliveries(streams.topic_stream(spark, sf0001)), str(tmp_path / "out"))
     nulls = {(r.partition, r.offset) for r in got.where("value is null").collect()}
     assert nulls == {(m.partition, m.offset) for m in msgs if m.value is None}
+
+
+def test_users_load_keeps_a_micro_batch_to_few_tasks(spark, sf0001, tmp_path):
+    inp, tasks = Inputs(spark, sf0001), []
+
+    def writer(df, path, batch_id):
+        tasks.append(df.rdd.getNumPartitions())
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in the session of a stream
+    try:
+        UsersLoad(spark, inp.schema, inp.contract, str(tmp_path), first_id=0, users_writer=writer)(inp.records, 0)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert tasks[0] <= spark.sparkContext.defaultParallelism
