@@ -120,3 +120,12 @@ def test_drift_between_same_and_disjoint_mixes(spark):
     days = [(f"2024-01-0{d} 12:00:00", v) for d, mix in ((1, "aab"), (2, "aabaab"), (3, "ccc")) for v in mix]
     rows = spark.createDataFrame(days + [("2024-02-01 00:00:00", None)], "timestamp string, c string").withColumn("timestamp", F.col("timestamp").cast("timestamp"))
     assert {r.day.day: r.drift for r in value_drift(rows, ["c"]).collect()} == {2: 0.0, 3: 1.0}
+
+
+def test_many_requests_are_shuffled_with_the_same_result(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, f'{{"results": [{{"login": {{"uuid": "{ANN}"}}}}]}}'), (2, f"x{BOB}"), (3, "other")], "id int, value string")
+    people = spark.createDataFrame([(ANN,), (BOB,)], "person string")
+    sent = sorted(erasure.without_people(rows, ["id"], people).collect())
+    monkeypatch.setattr(erasure, "SENT_ALONG", 0)
+    assert sorted(erasure.without_people(rows, ["id"], people).collect()) == sent
+    assert [r.changed for r in sent] == [True, True, False]
