@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from streamload.operators import payloads
 from streamload.plans import streams
 from streamload.plans.inputs import Inputs
+from streamload.sources.topic import read_topic
 from streamload.streaming.jobs import merge_sessions
-from streamload.streaming.load import UsersLoad
+from streamload.streaming.load import UsersLoad, load_stream
 from tests import payload_model as model
 from tests.compare import _norm, assert_same_rows, rows_of_spark
 
@@ -168,3 +170,17 @@ def test_users_load_keeps_a_micro_batch_to_few_tasks(spark, sf0001, tmp_path):
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert tasks[0] <= spark.sparkContext.defaultParallelism
+
+
+def test_users_load_resolves_its_parsing_once_for_all_micro_batches(spark, sf0001, tmp_path, monkeypatch):
+    inp, built, classify = Inputs(spark, sf0001), [], payloads.classify
+    inp.records.repartition(3).write.parquet(str(tmp_path / "topic"))
+
+    def counted(*args, **options):
+        built.append(1)
+        return classify(*args, **options)
+    monkeypatch.setattr(payloads, "classify", counted)
+    stream = read_topic(spark, str(tmp_path / "topic"), fmt="parquet", options={"maxFilesPerTrigger": "1"})
+    job = UsersLoad(spark, inp.schema, inp.contract, str(tmp_path / "load"), first_id=0)
+    load_stream(stream, job, str(tmp_path / "checkpoint"), mode="bounded").awaitTermination()
+    assert len(job.outcomes) == 3 and len(built) == 1
